@@ -112,11 +112,12 @@ def _matrix_rows(pairs: DataFrame, index: DataFrame, partitions: int) -> DataFra
     return rows
 
 
-_STEP_SCHEMA = T.StructType([
-    T.StructField("i", T.LongType()),
-    T.StructField("x", T.ArrayType(T.DoubleType())),
-    T.StructField("stress", T.DoubleType()),
-])
+def _step_schema(k: int) -> T.StructType:
+    return T.StructType(
+        [T.StructField("i", T.LongType())]
+        + [T.StructField(f"x{c}", T.DoubleType()) for c in range(k)]
+        + [T.StructField("stress", T.DoubleType())]
+    )
 
 
 def _guttman_step(rows: DataFrame, x: np.ndarray) -> tuple[np.ndarray, float]:
@@ -143,18 +144,22 @@ def _guttman_step(rows: DataFrame, x: np.ndarray) -> tuple[np.ndarray, float]:
             seen[i] = True
             stress += float(((e - d) ** 2).sum()) / 2.0
         idx = np.nonzero(seen)[0]
+        if len(idx) == 0:
+            return
         new = (xs[idx] * s[idx, None] - t[idx]) / n
         stresses = np.zeros(len(idx))
-        if len(idx):
-            stresses[0] = stress
-        yield pd.DataFrame({"i": idx, "x": list(new), "stress": stresses})
+        stresses[0] = stress
+        out = {"i": idx.astype(np.int64)}
+        out.update({f"x{c}": new[:, c] for c in range(k)})
+        out["stress"] = stresses
+        yield pd.DataFrame(out)
 
-    out = rows.mapInPandas(update, _STEP_SCHEMA).collect()
+    out = rows.mapInPandas(update, _step_schema(k)).collect()
     bx.unpersist()
     new_x = x.copy()
     stress = 0.0
     for r in out:
-        new_x[r["i"]] = r["x"]
+        new_x[r["i"]] = [r[f"x{c}"] for c in range(k)]
         stress += r["stress"]
     return new_x, stress
 
@@ -165,7 +170,7 @@ def embed(
     run_dir: str,
     n_components: int = 3,
     max_iter: int = 300,
-    eps: float = 1e-5,
+    eps: float = 1e-4,
     n_landmarks: int = 200,
     partitions: int | None = None,
     max_driver_bytes: int = 512 * 1024 * 1024,
@@ -192,7 +197,7 @@ def embed(
         block = np.zeros((m, m))
         for r in rows.where((F.col("i") < m) & (F.col("j") < m)).collect():
             block[r["i"], r["j"]] = r["d"]
-        y = smacof_dense(block, classical_mds(block, k), 300, 1e-9)
+        y = smacof_dense(block, classical_mds(block, k), 2000, 1e-7)
         x = np.zeros((n, k))
         x[:m] = y
         if n > m:

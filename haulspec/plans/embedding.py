@@ -18,7 +18,7 @@ from haulspec.operators import mds
 from haulspec.operators import regression as rg
 from haulspec.operators import spectra as sp
 from haulspec.plans.cf import FUEL, extend_info, hist_group
-from haulspec.plans.spectra import SPECTRUM_TABLES, build_pairs
+from haulspec.plans.spectra import SPECTRUM_TABLES, pairs_from_spectra
 from haulspec.sources.sinks import new_run_dir, write_table
 from haulspec.sources.tables import read_table
 
@@ -35,14 +35,11 @@ class EmbeddingRun:
     report: dict = field(default_factory=dict)
 
 
-def embedding_job(
-    spark: SparkSession, data_dir: str, spectrum: str, out_dir: str | None = None,
-    **mds_options,
-) -> EmbeddingRun:
-    """Embed every kept truck of one 1-D spectrum in 3-D and store the table."""
-    run = out_dir or new_run_dir(spark, f"{spectrum}_embedding")
-    pairs = build_pairs(spark, data_dir, spectrum, out_dir=f"{run}/distances")
-    points = spark.read.parquet(f"{run}/distances/cdf").select("vin")
+def embed_spectra(kept: DataFrame, groups: DataFrame, spectrum: str, run: str,
+                  **mds_options) -> EmbeddingRun:
+    """Embed the trucks of kept spectrum rows; ``groups`` gives each vin's sales groups."""
+    pairs = pairs_from_spectra(kept, spectrum, f"{run}/distances")
+    points = kept.sparkSession.read.parquet(f"{run}/distances/cdf").select("vin")
     figures = pairs.agg(
         F.count(F.lit(1)).alias("pairs"), F.min("w1").alias("min_w1"), F.max("w1").alias("max_w1")
     ).first().asDict()
@@ -50,7 +47,6 @@ def embedding_job(
     emb = mds.embed(pairs, points, f"{run}/mds", **mds_options)
     log.info("%s embedding: normalised stress %.5f after %d iterations",
              spectrum, emb.stress_norm, emb.iterations)
-    groups = sp.vin_groups(read_table(spark, data_dir, SPECTRUM_TABLES[spectrum]))
     table = write_table(
         emb.coords.join(groups, "vin").select("vin", "sales_group", *COORDS),
         f"{run}/embedding",
@@ -60,6 +56,17 @@ def embedding_job(
     return EmbeddingRun(table, pairs, emb, report)
 
 
+def embedding_job(
+    spark: SparkSession, data_dir: str, spectrum: str, out_dir: str | None = None,
+    **mds_options,
+) -> EmbeddingRun:
+    """Embed every kept truck of one 1-D spectrum in 3-D and store the table."""
+    run = out_dir or new_run_dir(spark, f"{spectrum}_embedding")
+    raw = read_table(spark, data_dir, SPECTRUM_TABLES[spectrum])
+    kept = sp.exclude_outliers(raw, read_table(spark, data_dir, "spectra_outliers"))
+    return embed_spectra(kept, sp.vin_groups(raw), spectrum, run, **mds_options)
+
+
 def weight_embedding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """3-D coordinates per truck whose distances approximate payload-mass W1."""
     return embedding_job(spark, data_dir, "weight").table
@@ -113,17 +120,17 @@ def mds_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
-def challenge_factor_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
-                         ) -> DataFrame:
-    """Challenge factor per truck from the two MDS embeddings regressed on fuel use."""
-    run = out_dir or new_run_dir(spark, "challenge_factor")
-    info = read_table(spark, data_dir, "vehicle_info")
-    w = embedding_job(spark, data_dir, "weight", out_dir=f"{run}/weight")
-    g = embedding_job(spark, data_dir, "gradient", out_dir=f"{run}/gradient")
-    features = w.embedding.coords.select(
+def cf_from_embeddings(weight: mds.Embedding, gradient: mds.Embedding, info: DataFrame,
+                       run: str) -> DataFrame:
+    """Challenge factor per truck in both embeddings and in the fleet table with fuel use.
+
+    Stores the scores, the fleet table extended with both embeddings and cf,
+    and the cf histogram per sales group; logs the coefficients and R squared.
+    """
+    features = weight.coords.select(
         "vin", *[F.col(c).alias(f"w_{c}") for c in COORDS]
     ).join(
-        g.embedding.coords.select("vin", *[F.col(c).alias(f"g_{c}") for c in COORDS]), "vin"
+        gradient.coords.select("vin", *[F.col(c).alias(f"g_{c}") for c in COORDS]), "vin"
     )
     rows = features.join(info.where(F.col(FUEL).isNotNull()), "vin")
     z = rg.standardize(rows, rg.MDS_FEATURES)
@@ -141,3 +148,13 @@ def challenge_factor_job(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     write_table(hist_group(scored), f"{run}/cf_hist_group")
     return scored.withColumn("fit_r2", F.lit(goodness["r2"]).cast("double"))
+
+
+def challenge_factor_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
+                         ) -> DataFrame:
+    """Challenge factor per truck from the two MDS embeddings regressed on fuel use."""
+    run = out_dir or new_run_dir(spark, "challenge_factor")
+    info = read_table(spark, data_dir, "vehicle_info")
+    w = embedding_job(spark, data_dir, "weight", out_dir=f"{run}/weight")
+    g = embedding_job(spark, data_dir, "gradient", out_dir=f"{run}/gradient")
+    return cf_from_embeddings(w.embedding, g.embedding, info, run)

@@ -110,14 +110,13 @@ def spectrum_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
-def build_pairs(spark: SparkSession, data_dir: str, spectrum: str,
-                out_dir: str | None = None, block_rows: int = 2000) -> DataFrame:
-    """Compute and store the W1 pair table of one spectrum; return the stored table."""
+def pairs_from_spectra(kept: DataFrame, spectrum: str, run: str,
+                       block_rows: int = 2000) -> DataFrame:
+    """Store the CDFs (``run/cdf``) and W1 pair table (``run/pairs``) of kept spectrum rows."""
+    spark = kept.sparkSession
     grid = sp.GRIDS[spectrum]
-    run = out_dir or new_run_dir(spark, f"{spectrum}_wasserstein_pairs")
-    cdf = write_table(
-        sp.cdf_vectors(probability_vectors(spark, data_dir, spectrum)), f"{run}/cdf"
-    )
+    vectors = sp.probability_vectors(sp.parsed_rows(kept), grid)
+    cdf = write_table(sp.cdf_vectors(vectors), f"{run}/cdf")
     blocks = dist.block_count(
         cdf.count(), block_rows, spark.sparkContext.defaultParallelism
     )
@@ -125,6 +124,13 @@ def build_pairs(spark: SparkSession, data_dir: str, spectrum: str,
     return write_table(pairs, f"{run}/pairs")
 
 
+def build_pairs(spark: SparkSession, data_dir: str, spectrum: str,
+                out_dir: str | None = None, block_rows: int = 2000) -> DataFrame:
+    """Compute and store the W1 pair table of one spectrum; return the stored table."""
+    run = out_dir or new_run_dir(spark, f"{spectrum}_wasserstein_pairs")
+    return pairs_from_spectra(kept_spectrum(spark, data_dir, spectrum), spectrum, run, block_rows)
+
+
 def weight_wasserstein_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """W1 distance (kg) between the payload-mass distributions of every truck pair."""
     return build_pairs(spark, data_dir, "weight")

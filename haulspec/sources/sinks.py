@@ -10,6 +10,7 @@ jobs, so a lost executor recomputes from the stored table, not from scratch.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,21 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; it must be set."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name a folder every executor can reach
+    (an object-store or HDFS path).  Only in local mode, where the driver
+    machine is the whole cluster, an unset setting is filled with a fresh
+    temporary folder.
+    """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder shared by all executors "
-            "(for example an object-store or HDFS path)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a folder shared by all executors"
+            )
+        path = tempfile.mkdtemp(prefix="haulspec-")
+        spark.conf.set(CHECKPOINT_CONF, path)
     return path.rstrip("/")
 
 
