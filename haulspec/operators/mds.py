@@ -164,14 +164,35 @@ def _guttman_step(rows: DataFrame, x: np.ndarray) -> tuple[np.ndarray, float]:
     return new_x, stress
 
 
+def _refine(rows: DataFrame, x: np.ndarray, max_iter: int, eps: float,
+            relax: float) -> tuple[np.ndarray, float, int]:
+    """Over-relaxed Guttman iterations with a monotone fallback."""
+    prev_stress = None
+    prev_plain = None
+    iterations = 0
+    while True:
+        plain, stress = _guttman_step(rows, x)
+        if prev_stress is not None and stress > prev_stress:
+            x, relax = prev_plain, 1.0
+            continue
+        if prev_stress is not None and (prev_stress == 0 or (prev_stress - stress) / prev_stress < eps):
+            return x, stress, iterations
+        if iterations >= max_iter:
+            return x, stress, iterations
+        prev_stress, prev_plain = stress, plain
+        x = x + relax * (plain - x)
+        iterations += 1
+
+
 def embed(
     pairs: DataFrame,
     points: DataFrame,
     run_dir: str,
     n_components: int = 3,
     max_iter: int = 300,
-    eps: float = 1e-4,
+    eps: float = 1e-3,
     n_landmarks: int = 200,
+    relax: float = 1.8,
     partitions: int | None = None,
     max_driver_bytes: int = 512 * 1024 * 1024,
 ) -> Embedding:
@@ -179,7 +200,9 @@ def embed(
 
     Every unordered pair of distinct trucks of ``points`` must be in ``pairs``.
     Stops when the stress improves by less than ``eps`` (relative) or after
-    ``max_iter`` refinement iterations.
+    ``max_iter`` refinement iterations.  Steps are over-relaxed by ``relax``
+    (``x + relax * (guttman(x) - x)``); a step that raises the stress is
+    replaced by the plain Guttman step, which never does.
     """
     spark: SparkSession = pairs.sparkSession
     k = n_components
@@ -197,7 +220,7 @@ def embed(
         block = np.zeros((m, m))
         for r in rows.where((F.col("i") < m) & (F.col("j") < m)).collect():
             block[r["i"], r["j"]] = r["d"]
-        y = smacof_dense(block, classical_mds(block, k), 2000, 1e-7)
+        y = smacof_dense(block, classical_mds(block, k), 1000, 1e-6)
         x = np.zeros((n, k))
         x[:m] = y
         if n > m:
@@ -218,18 +241,7 @@ def embed(
             )
             for r in placed:
                 x[r["i"]] = [r[f"x{c}"] - offset[c] for c in range(k)]
-        iterations = 0
-        prev = None
-        stress = None
-        while iterations < max_iter:
-            new_x, current = _guttman_step(rows, x)
-            if prev is not None and (prev == 0 or (prev - current) / prev < eps):
-                stress = current
-                break
-            x, prev = new_x, current
-            iterations += 1
-        if stress is None:
-            _, stress = _guttman_step(rows, x)
+        x, stress, iterations = _refine(rows, x, max_iter, eps, relax)
         sum_d2 = rows.agg(F.sum(F.col("d") * F.col("d"))).first()[0] or 0.0
         sum_d2 /= 2.0
     finally:
