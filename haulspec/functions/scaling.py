@@ -1,9 +1,10 @@
 """Fleet-wide scaling helpers built from one-row aggregates.
 
 A fleet statistic (min, max, mean, standard deviation) is a one-row
-aggregate; it is attached to every row by a broadcast join of that single
-row, so the large side is never shuffled and no global window forces the
-data into one partition.
+aggregate used as a scalar subquery: Spark computes it once (partial
+aggregates on every task, one tiny final merge) and substitutes the value
+into the row-wise expression, so the large side is neither shuffled nor
+joined and no global window forces the data into one partition.
 """
 
 from __future__ import annotations
@@ -12,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a one-row aggregate to every row of ``df``."""
-    return df.join(F.broadcast(one_row), how="cross")
+def fleet_scalar(one_row: DataFrame) -> Column:
+    """The single row of a one-row aggregate as a struct-valued scalar subquery."""
+    return one_row.select(F.struct(*one_row.columns)).scalar()
 
 
 def min_max_scaled(value: Column, lo: Column, hi: Column) -> Column:
@@ -26,10 +27,10 @@ def min_max_scale(
     df: DataFrame, col: str, out: str, by: list[str] | None = None
 ) -> DataFrame:
     """Min-max scale ``col`` into ``out`` over the whole frame or per ``by`` key."""
-    stats = df.groupBy(*(by or [])).agg(
-        F.min(col).alias("_lo"), F.max(col).alias("_hi")
-    )
-    joined = df.join(F.broadcast(stats), by, "inner") if by else attach_scalars(df, stats)
-    return joined.withColumn(
+    if not by:
+        s = fleet_scalar(df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")))
+        return df.withColumn(out, min_max_scaled(F.col(col), s["lo"], s["hi"]))
+    stats = df.groupBy(*by).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
+    return df.join(stats, by, "inner").withColumn(
         out, min_max_scaled(F.col(col), F.col("_lo"), F.col("_hi"))
     ).drop("_lo", "_hi")

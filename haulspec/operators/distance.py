@@ -80,9 +80,9 @@ def distance_summary(pairs: DataFrame, trucks: DataFrame) -> DataFrame:
         F.avg("w1").alias("mean_w1"),
         F.sum(F.when(F.col("w1") == 0, 1).otherwise(0)).cast("bigint").alias("zero_pairs"),
     )
-    n = trucks.agg(F.count(F.lit(1)).alias("trucks"))
-    return n.join(F.broadcast(stats), how="cross").select(
-        "trucks", "pairs", "min_w1", "max_w1", "mean_w1",
+    n = trucks.agg(F.count(F.lit(1))).scalar()
+    return stats.select(
+        n.alias("trucks"), "pairs", "min_w1", "max_w1", "mean_w1",
         F.coalesce("zero_pairs", F.lit(0)).cast("bigint").alias("zero_pairs"),
     )
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulspec.functions.scaling import attach_scalars, min_max_scaled
+from haulspec.functions.scaling import fleet_scalar, min_max_scaled
 from haulspec.operators.fuelmap import in_map_window
 
 # Operating window of the engine spectra (inclusive): rpm and torque cell edges.
@@ -54,7 +54,7 @@ def kpi_ready(cleaned: DataFrame, grid: DataFrame) -> DataFrame:
     range (a few thousand cells per map), so it is broadcast.
     """
     rows = window_mileage(cleaned)
-    top = rows.agg(F.max("x2_quantized").alias("_top"))
+    top = rows.agg(F.max("x2_quantized")).scalar()
     cells = (
         rows.distinct()
         .groupBy("vin", "sales_group", "x1_quantized", "x2_quantized")
@@ -65,8 +65,8 @@ def kpi_ready(cleaned: DataFrame, grid: DataFrame) -> DataFrame:
             F.collect_list(F.struct(F.struct("x1_quantized", "x2_quantized"), "km"))
         ).alias("cells")
     )
-    per_truck = attach_scalars(per_truck, top).select(
-        "vin", "sales_group", "cells", "_top",
+    per_truck = per_truck.select(
+        "vin", "sales_group", "cells", top.alias("_top"),
         F.aggregate(F.map_values("cells"), F.lit(0.0), lambda a, x: a + x).alias("_total"),
         F.array_distinct(F.transform(F.map_keys("cells"), lambda k: k["x1_quantized"])).alias("_x1"),
     )
@@ -133,10 +133,10 @@ def lemp(ready: DataFrame, penalty: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("norm_penalty").isNull(), F.col("fraction_mileage"))
               .otherwise(F.lit(0.0))).alias("uncovered"),
     ).withColumn("lemp_raw", F.coalesce("lemp_raw", F.lit(0.0)))
-    stats = raw.agg(F.min("lemp_raw").alias("_lo"), F.max("lemp_raw").alias("_hi"))
-    return attach_scalars(raw, stats).select(
+    s = fleet_scalar(raw.agg(F.min("lemp_raw").alias("lo"), F.max("lemp_raw").alias("hi")))
+    return raw.select(
         "vin", "sales_group", "engine_map", "lemp_raw", "uncovered",
-        min_max_scaled(F.col("lemp_raw"), F.col("_lo"), F.col("_hi")).alias("lemp"),
+        min_max_scaled(F.col("lemp_raw"), s["lo"], s["hi"]).alias("lemp"),
     )
 
 

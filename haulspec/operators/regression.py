@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulspec.functions.scaling import attach_scalars, min_max_scaled
+from haulspec.functions.scaling import fleet_scalar, min_max_scaled
 from haulspec.operators.spectra import GRADIENT_GRID, WEIGHT_GRID
 
 STANDIN_FEATURES = ["w1", "w2", "w3", "g1", "g2", "g3"]
@@ -64,18 +64,17 @@ def standin_features(weight_vectors: DataFrame, gradient_vectors: DataFrame) ->
 
 def standardize(df: DataFrame, cols: list[str], prefix: str = "z_") -> DataFrame:
     """Add ``prefix + col`` z-scores using the population standard deviation (0 if constant)."""
-    stats = df.agg(
-        *[F.avg(c).alias(f"_m_{c}") for c in cols],
-        *[F.stddev_pop(c).alias(f"_s_{c}") for c in cols],
-    )
-    out = attach_scalars(df, stats)
+    s = fleet_scalar(df.agg(
+        *[F.avg(c).alias(f"m_{c}") for c in cols],
+        *[F.stddev_pop(c).alias(f"s_{c}") for c in cols],
+    ))
+    out = df
     for c in cols:
         out = out.withColumn(
             f"{prefix}{c}",
-            F.when(F.col(f"_s_{c}") > 0, (F.col(c) - F.col(f"_m_{c}")) / F.col(f"_s_{c}"))
-            .otherwise(F.lit(0.0)),
+            F.when(s[f"s_{c}"] > 0, (F.col(c) - s[f"m_{c}"]) / s[f"s_{c}"]).otherwise(F.lit(0.0)),
         )
-    return out.drop(*[f"_m_{c}" for c in cols], *[f"_s_{c}" for c in cols])
+    return out
 
 
 @dataclass
@@ -119,10 +118,8 @@ def ols(df: DataFrame, terms: list[str], label: str) -> LinearFit:
 def score(df: DataFrame, fit: LinearFit) -> DataFrame:
     """Add ``cf_raw`` (weights times features, no intercept) and the min-max ``cf``."""
     raw = df.withColumn("cf_raw", fit.fitted(with_intercept=False))
-    stats = raw.agg(F.min("cf_raw").alias("_lo"), F.max("cf_raw").alias("_hi"))
-    return attach_scalars(raw, stats).withColumn(
-        "cf", min_max_scaled(F.col("cf_raw"), F.col("_lo"), F.col("_hi"))
-    ).drop("_lo", "_hi")
+    s = fleet_scalar(raw.agg(F.min("cf_raw").alias("lo"), F.max("cf_raw").alias("hi")))
+    return raw.withColumn("cf", min_max_scaled(F.col("cf_raw"), s["lo"], s["hi"]))
 
 
 def goodness(df: DataFrame, fit: LinearFit, label: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulspec.functions.quantiles import approx_quantiles, class_of, exact_quantiles
-from haulspec.functions.scaling import attach_scalars
+from haulspec.functions.scaling import fleet_scalar
 from haulspec.operators import regression as rg
 from haulspec.operators import spectra as sp
 from haulspec.plans.spectra import kept_spectrum, probability_vectors
@@ -79,10 +79,8 @@ def challenge_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bin_counts(cf: DataFrame, bins: int = 5) -> DataFrame:
     """Trucks per equal-width bin over the observed cf range, empty bins included."""
-    stats = cf.agg(F.min("cf").alias("_lo"), F.max("cf").alias("_hi"))
-    binned = attach_scalars(cf, stats).select(
-        "vin", rg.right_closed_bin(F.col("cf"), F.col("_lo"), F.col("_hi"), bins).alias("bin")
-    )
+    s = fleet_scalar(cf.agg(F.min("cf").alias("lo"), F.max("cf").alias("hi")))
+    binned = cf.select("vin", rg.right_closed_bin(F.col("cf"), s["lo"], s["hi"], bins).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count_distinct("vin").alias("trucks"))
     all_bins = cf.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     return all_bins.join(counts, "bin", "left").select(

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulspec.functions.scaling import attach_scalars
+from haulspec.functions.scaling import fleet_scalar
 from haulspec.operators import fuelmap as fm
 from haulspec.operators import lemp as lp
 from haulspec.operators import regression as rg
@@ -263,16 +263,15 @@ def lemp_fuel_relation(spark: SparkSession, data_dir: str) -> DataFrame:
 def cf_lemp_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trucks, mean cf and mean LEMP per cf bin, with the fleet cf-LEMP correlation."""
     cf = challenge_factor(spark, data_dir)
-    stats = cf.agg(F.min("cf").alias("_lo"), F.max("cf").alias("_hi"))
-    binned = attach_scalars(cf, stats).select(
-        "vin", "cf", rg.right_closed_bin(F.col("cf"), F.col("_lo"), F.col("_hi"), 5).alias("bin")
+    s = fleet_scalar(cf.agg(F.min("cf").alias("lo"), F.max("cf").alias("hi")))
+    binned = cf.select(
+        "vin", "cf", rg.right_closed_bin(F.col("cf"), s["lo"], s["hi"], 5).alias("bin")
     ).join(lemp_scores(spark, data_dir).select("vin", "lemp"), "vin")
     corr = binned.agg(
         F.when((F.count(F.lit(1)) >= 2) & (F.var_pop("cf") > 0) & (F.var_pop("lemp") > 0),
-               F.corr("cf", "lemp")).alias("corr")
-    )
-    per_bin = binned.groupBy("bin").agg(
+               F.corr("cf", "lemp"))
+    ).scalar()
+    return binned.groupBy("bin").agg(
         F.count_distinct("vin").alias("trucks"), F.avg("cf").alias("mean_cf"),
         F.avg("lemp").alias("mean_lemp"),
-    )
-    return attach_scalars(per_bin, corr)
+    ).withColumn("corr", corr)

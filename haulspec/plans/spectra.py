@@ -15,6 +15,7 @@ from haulspec.functions.intervals import (
     interval_lo,
     interval_lo_int,
 )
+from haulspec.functions.scaling import fleet_scalar
 from haulspec.operators import distance as dist
 from haulspec.operators import spectra as sp
 from haulspec.sources.sinks import new_run_dir, write_table
@@ -169,7 +170,7 @@ def spectra_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count(F.when(interval_centre(F.col("x1_interval")).isNull(), 1)).alias("bad_labels"),
             F.count(F.when(F.col("count").isNull(), 1)).alias("null_counts"),
         )
-        distinct_rows = raw.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+        distinct_rows = raw.distinct().agg(F.count(F.lit(1))).scalar()
         per_vin = (
             raw.groupBy("vin")
             .agg(F.count_distinct("sales_group").alias("groups"))
@@ -181,12 +182,13 @@ def spectra_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
         frames.append(
-            rows.crossJoin(distinct_rows).crossJoin(per_vin).select(
+            rows.select(
                 F.lit(s).alias("spectrum"),
                 "rows",
-                (F.col("rows") - F.col("distinct_rows")).alias("duplicate_rows"),
-                "trucks", "trucks_after", "multi_group_trucks", "bad_labels", "null_counts",
-            )
+                (F.col("rows") - distinct_rows).alias("duplicate_rows"),
+                fleet_scalar(per_vin).alias("v"), "bad_labels", "null_counts",
+            ).select("spectrum", "rows", "duplicate_rows", "v.trucks", "v.trucks_after",
+                     "v.multi_group_trucks", "bad_labels", "null_counts")
         )
     return frames[0].unionByName(frames[1])
 
