@@ -169,17 +169,21 @@ def _refine(rows: DataFrame, x: np.ndarray, max_iter: int, eps: float,
     """Over-relaxed Guttman iterations with a monotone fallback."""
     prev_stress = None
     prev_plain = None
+    prev_x = x
     iterations = 0
     while True:
         plain, stress = _guttman_step(rows, x)
         if prev_stress is not None and stress > prev_stress:
+            if relax == 1.0:
+                # A plain Guttman step never raises the stress; a rise is rounding at convergence.
+                return prev_x, prev_stress, iterations
             x, relax = prev_plain, 1.0
             continue
         if prev_stress is not None and (prev_stress == 0 or (prev_stress - stress) / prev_stress < eps):
             return x, stress, iterations
         if iterations >= max_iter:
             return x, stress, iterations
-        prev_stress, prev_plain = stress, plain
+        prev_stress, prev_plain, prev_x = stress, plain, x
         x = x + relax * (plain - x)
         iterations += 1
 
