@@ -43,7 +43,10 @@ def cf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rg.standardize(cf_features(spark, data_dir), rg.STANDIN_FEATURES)
+    # One row per truck: stored once so the fleet statistics, the fit and the
+    # scoring read this small table instead of re-deriving the spectra.
+    rows = write_table(cf_features(spark, data_dir), new_run_dir(spark, "cf_features"))
+    return rg.standardize(rows, rg.STANDIN_FEATURES)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
