@@ -282,6 +282,12 @@ class Tokenizer:
 _ENCODERS: dict[str, Encoder] = {}
 
 
+def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``(doc_id, ids)`` for every row of ``docs`` (doc_id, text)."""
+    tokenizer = Tokenizer(docs.sparkSession, tokenizer_file, frequent_words(docs.select("text")))
+    return docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+
+
 def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``(doc_id, ids, decoded)`` for every row of ``docs`` (doc_id, text)."""
     tokenizer = Tokenizer(docs.sparkSession, tokenizer_file, frequent_words(docs.select("text")))

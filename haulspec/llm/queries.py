@@ -6,14 +6,26 @@ and returns one row per document, page, vector or search result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulspec.llm import language_id, simhash
+from haulspec.llm import bpe, language_id, mixing, pii, simhash
 from haulspec.sources.sinks import new_run_dir
 from haulspec.sources.tables import table_path
 
 
+#: Weights of the sources of the training mix, repeating, and its words as a share of all words.
+MIX_WEIGHTS = [5, 2, 1]
+MIX_SHARE = 1.5
+
+
+def default_tokenizer() -> str:
+    """The byte-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -40,3 +52,37 @@ def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of their decoding."""
+    found = bpe.round_trip(_read(spark, data_dir, "documents"), default_tokenizer())
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the certain spans, and all spans."""
+    found = pii.personal_data(_read(spark, data_dir, "documents"), new_run_dir(spark, "pii"))
+
+    def count(kind: str) -> Column:
+        number = pii.KINDS.index(kind)
+        return F.size(F.filter("certain", lambda s: s["kind"] == number)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(count, pii.KINDS),
+        F.sha2(pii.written(F.col("certain")), 256).alias("base_sha256"),
+        pii.written(F.array_distinct(F.concat("certain", "added"))).alias("spans"),
+    )
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a weighted mix of the sources takes from every document."""
+    docs = _read(spark, data_dir, "documents")
+    return mixing.mix(docs, new_run_dir(spark, "mix"), MIX_WEIGHTS, MIX_SHARE).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies"
+    )
