@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulspec.llm import bpe, language_id, mixing, pii, simhash
-from haulspec.sources.sinks import new_run_dir
+from haulspec.llm import bpe, language_id, mixing, pii, simhash, warc
+from haulspec.sources.sinks import new_run_dir, write_table
 from haulspec.sources.tables import table_path
 
 
@@ -20,6 +20,9 @@ from haulspec.sources.tables import table_path
 MIX_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
 
+#: Capture date of the archived pages; the table has none.
+CAPTURED = "1970-01-01T00:00:00Z"
+
 
 def default_tokenizer() -> str:
     """The byte-level tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
@@ -86,3 +89,28 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(docs, new_run_dir(spark, "mix"), MIX_WEIGHTS, MIX_SHARE).select(
         "doc_id", "size", "source_size", "target", "taken", "copies"
     )
+
+
+def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and report what each record holds."""
+    folder = new_run_dir(spark, "warc")
+    archives = write_table(warc.write_archives(_read(spark, data_dir, "pages"), CAPTURED), f"{folder}/archives")
+
+    def page(record_id: str) -> Column:
+        return F.regexp_extract(record_id, "[0-9-]+", 0).cast("bigint")
+
+    records = write_table(
+        warc.read_archives(archives).select(
+            page("record_id").alias("page_id"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+            F.col("digest").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"),
+        ),
+        f"{folder}/records",
+    )
+    shared = records.where("record_type = 'response'").select(
+        F.col("page_id").alias("first_id"), F.col("payload_digest").alias("first_digest"),
+        F.col("payload_bytes").alias("first_bytes"),
+    ).distinct()
+    revisits = records.where("record_type = 'revisit'").join(
+        shared, (F.col("refers_to") == F.col("first_id")) & (F.col("payload_digest") == F.col("first_digest"))
+    ).select("page_id", F.col("first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+    return records.where("record_type = 'response'").unionByName(revisits)
