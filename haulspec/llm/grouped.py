@@ -45,3 +45,17 @@ def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     cuts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1], True])
     several = np.diff(cuts) > 1
     return cuts[:-1][several], cuts[1:][several]
+
+
+def merge_groups(group: np.ndarray, row: int, partners: np.ndarray) -> list[int]:
+    """Join the groups of a row's partners to its own; returns one partner for each group joined.
+
+    ``group`` holds the group of every row and is changed in place.  The pairs
+    of rows and returned partners form a spanning forest of all links.
+    """
+    others = np.flatnonzero(partners & (group != group[row]))
+    if not len(others):
+        return []
+    merged, first = np.unique(group[others], return_index=True)
+    group[np.isin(group, merged)] = group[row]
+    return others[first].tolist()

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulspec.llm import bpe, language_id, mixing, pii, simhash, warc
+from haulspec.llm import bpe, forest, language_id, mixing, pii, quantised, simhash, warc
 from haulspec.sources.sinks import new_run_dir, write_table
 from haulspec.sources.tables import table_path
 
@@ -114,3 +114,15 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
         shared, (F.col("refers_to") == F.col("first_id")) & (F.col("payload_digest") == F.col("first_digest"))
     ).select("page_id", F.col("first_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
     return records.where("record_type = 'response'").unionByName(revisits)
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth vec_id."""
+    vectors = _read(spark, data_dir, "embeddings")
+    return forest.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of every vector to near copies, and the group of near copies it belongs to."""
+    found = quantised.near_duplicates(_read(spark, data_dir, "embeddings"), new_run_dir(spark, "vectors"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulspec.llm.components import connected_components
-from haulspec.llm.grouped import map_whole_groups, runs
+from haulspec.llm.grouped import map_whole_groups, merge_groups, runs
 from haulspec.sources.sinks import write_table
 
 SEED = 42
@@ -104,11 +104,7 @@ def _spanning_edges(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         shared = (differ[..., None].view(np.uint8) == 0).sum(axis=-1)
         near = (shared >= minimum) & (np.bitwise_count(differ) <= max_bits)
         for i, partners in enumerate(near, at):
-            others = np.flatnonzero(partners & (group != group[i]))
-            if len(others):
-                merged, first = np.unique(group[others], return_index=True)
-                edges += [(i, int(others[j])) for j in first]
-                group[np.isin(group, merged)] = group[i]
+            edges += [(i, j) for j in merge_groups(group, i, partners)]
     return edges
 
 
