@@ -33,7 +33,7 @@ from haulspec.sources.sinks import write_table
 #: Text that one task scores with its own part of the automaton.
 BLOCK_BYTES = 8 << 20
 #: Counts that the single-word estimate of a pair weighs as much as.
-BACKOFF_WEIGHT = 30.0
+BACKOFF_WEIGHT = 800.0
 END = b""
 SMOOTHING = 0.5
 #: Bytes of a stored key: words need exact counts, pairs of a shard need fewer bits to differ.

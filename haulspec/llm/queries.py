@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulspec.llm import bpe, forest, language_id, mixing, pii, quantised, simhash, warc
+from haulspec.llm import (
+    automaton_lm,
+    bpe,
+    forest,
+    kneser_ney,
+    language_id,
+    mixing,
+    pii,
+    quantised,
+    simhash,
+    warc,
+)
 from haulspec.sources.sinks import new_run_dir, write_table
 from haulspec.sources.tables import table_path
 
@@ -126,3 +137,16 @@ def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of every vector to near copies, and the group of near copies it belongs to."""
     found = quantised.near_duplicates(_read(spark, data_dir, "embeddings"), new_run_dir(spark, "vectors"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model learnt from those outside fold 1."""
+    return automaton_lm.score_documents(
+        _read(spark, data_dir, "documents"), fold_of(F.col("doc_id")) == 1, new_run_dir(spark, "lm")
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document, and whether it lies where good texts of its language do."""
+    trusted = _read(spark, data_dir, "labels").where("quality = 1")
+    return kneser_ney.judge_documents(_read(spark, data_dir, "documents"), trusted)
