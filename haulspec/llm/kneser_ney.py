@@ -8,8 +8,9 @@ much text there is; that bound is why the finished model may travel to every
 task.  Counts are summed in shards over all trusted text.
 
 A document's perplexity is compared with the quantiles of the trusted texts of
-its language.  Text that is much harder to predict is noise, text that is much
-easier repeats itself; both are marked.
+its language, taken from a fifth of them that the model hasn't seen.  Text that
+is much harder to predict is noise, text that is much easier repeats itself;
+neither is kept.
 
 Defined results: null texts and texts without a sign have a null perplexity and
 are not kept; a language without trusted text uses the quantiles of all trusted
@@ -32,6 +33,8 @@ SPACE, DIGIT, LETTER, SENTENCE, BRACKET, OTHER = 0, 27, 28, 29, 30, 31
 SIGNS_AT_ONCE = 1 << 20
 #: The quantiles of trusted perplexities between which a document is kept.
 LOWEST, HIGHEST = 0.002, 0.995
+#: Room beyond the quantiles, as a factor, for languages with few trusted texts.
+SLACK = 1.2
 
 
 def sign_table() -> np.ndarray:
@@ -146,8 +149,11 @@ def judge_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     documents to learn from.
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
-    trusted = docs.select("doc_id", "text", "lang").join(trusted_ids, "doc_id", "left_semi")
-    counts = count_grams(trusted.select("text"))
+    held_back = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    trusted = docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi")
+    counts = count_grams(trusted.where(~held_back).select("text"))
+    if not counts.any():  # too few trusted texts to hold any back
+        held_back, counts = F.lit(True), count_grams(trusted.select("text"))
     if not counts.any():
         return docs.select(
             "doc_id", "lang", *[F.lit(None).cast("double").alias(c) for c in ("perplexity", "lowest", "highest")],
@@ -156,9 +162,10 @@ def judge_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     found = perplexities(docs, train(counts))
     of_trusted = found.join(trusted_ids, "doc_id", "left_semi").where("perplexity IS NOT NULL")
     bounds = F.percentile_approx("perplexity", [LOWEST, HIGHEST], 10_000).alias("bounds")
-    by_lang = of_trusted.groupBy(F.col("lang").alias("of")).agg(bounds)
+    by_lang = of_trusted.where(held_back).groupBy(F.col("lang").alias("of")).agg(bounds)
     overall = of_trusted.agg(bounds).first()["bounds"]
-    limits = F.coalesce("bounds", F.array(*map(F.lit, overall)))
+    quantiles = F.coalesce("bounds", F.array(*map(F.lit, overall)))
+    limits = quantiles[0] / SLACK, quantiles[1] * SLACK
     return found.join(by_lang, F.col("lang") == F.col("of"), "left").select(
         "doc_id", "lang", "perplexity", limits[0].alias("lowest"), limits[1].alias("highest"),
         F.coalesce(F.col("perplexity").between(limits[0], limits[1]), F.lit(False)).alias("kept"),
