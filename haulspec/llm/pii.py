@@ -39,6 +39,8 @@ PATTERNS = {
 }
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IP = rf"^(?:{BYTE}\.){{3}}{BYTE}$"
+#: A character that every match of a pattern holds, to pass over other texts quickly.
+HOLDS = {"email": "@", "ip": ".", "phone": "+"}
 #: Texts without any of these hold neither spans nor candidates.
 WORTH_A_LOOK = r"[0-9@]|[\[(]at[\])]"
 
@@ -148,7 +150,7 @@ def _marked(text: Column) -> Column:
         )), "")
 
     for kind in KINDS:
-        text = _cut(text, PATTERNS[kind], mark(kind))
+        text = _let(text, lambda t: F.when(_may_hold(t, kind), _cut(t, PATTERNS[kind], mark(kind))).otherwise(t))
     return text
 
 
@@ -212,13 +214,18 @@ class SpanModel:
         return score > 0
 
 
+def _may_hold(text: Column, kind: str) -> Column:
+    return text.contains(HOLDS[kind]) if kind in HOLDS else F.lit(True)
+
+
 def _certain_spans(text: Column, kind: str) -> Column:
-    return F.transform(
+    spans = F.transform(
         F.filter(_matches(text, PATTERNS[kind]), lambda s: _valid(kind, s["body"])),
         lambda s: F.struct(
             s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end")
         ),
     )
+    return F.when(_may_hold(text, kind), spans.cast(SPANS)).otherwise(F.array().cast(SPANS))
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
