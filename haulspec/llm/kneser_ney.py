@@ -5,7 +5,7 @@ alphabet of 32 signs: the letters a to z, white space, digits, other letters,
 sentence marks, closing and opening signs, and all else.  Its longest n-grams
 have ``ORDER`` signs, so a count table has at most 32 ** ORDER entries however
 much text there is; that bound is why the finished model may travel to every
-task.  Counts are summed in shards over all trusted text.
+task.  It learns from a bounded number of trusted documents, ``TRAINING_DOCS``.
 
 A document's perplexity is compared with the quantiles of the trusted texts of
 its language, taken from a fifth of them that the model hasn't seen.  Text that
@@ -27,10 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulspec.sources.sinks import write_table
+
 SIGNS, ORDER = 32, 4
 SPACE, DIGIT, LETTER, SENTENCE, BRACKET, OTHER = 0, 27, 28, 29, 30, 31
 #: Signs of a text handled at a time.
 SIGNS_AT_ONCE = 1 << 20
+#: Trusted documents that the model learns from, at most.
+TRAINING_DOCS = 50_000
 #: The quantiles of trusted perplexities between which a document is kept.
 LOWEST, HIGHEST = 0.002, 0.995
 #: Room beyond the quantiles, as a factor, for languages with few trusted texts.
@@ -142,7 +146,7 @@ def perplexities(docs: DataFrame, model: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "lang", perplexity("text").alias("perplexity"))
 
 
-def judge_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
+def judge_documents(docs: DataFrame, trusted_ids: DataFrame, run_dir: str) -> DataFrame:
     """``(doc_id, lang, perplexity, lowest, highest, kept)`` for every row of ``docs``.
 
     ``docs`` has doc_id, text and lang; ``trusted_ids`` has the doc_id of the
@@ -150,16 +154,20 @@ def judge_documents(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """
     trusted_ids = trusted_ids.select("doc_id").distinct()
     held_back = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    trusted = docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi")
-    counts = count_grams(trusted.where(~held_back).select("text"))
+
+    def count(ids: DataFrame) -> np.ndarray:
+        chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
+        return count_grams(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text"))
+
+    counts = count(trusted_ids.where(~held_back))
     if not counts.any():  # too few trusted texts to hold any back
-        held_back, counts = F.lit(True), count_grams(trusted.select("text"))
+        held_back, counts = F.lit(True), count(trusted_ids)
     if not counts.any():
         return docs.select(
             "doc_id", "lang", *[F.lit(None).cast("double").alias(c) for c in ("perplexity", "lowest", "highest")],
             (F.length("text") > 0).alias("kept"),
         ).na.fill(False, ["kept"])
-    found = perplexities(docs, train(counts))
+    found = write_table(perplexities(docs, train(counts)), f"{run_dir}/perplexities")
     of_trusted = found.join(trusted_ids, "doc_id", "left_semi").where("perplexity IS NOT NULL")
     bounds = F.percentile_approx("perplexity", [LOWEST, HIGHEST], 10_000).alias("bounds")
     by_lang = of_trusted.where(held_back).groupBy(F.col("lang").alias("of")).agg(bounds)

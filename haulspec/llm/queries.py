@@ -149,4 +149,6 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document, and whether it lies where good texts of its language do."""
     trusted = _read(spark, data_dir, "labels").where("quality = 1")
-    return kneser_ney.judge_documents(_read(spark, data_dir, "documents"), trusted)
+    return kneser_ney.judge_documents(
+        _read(spark, data_dir, "documents"), trusted, new_run_dir(spark, "quality")
+    )

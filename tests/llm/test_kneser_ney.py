@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulspec.llm import kneser_ney as kn
+from haulspec.sources.sinks import new_run_dir
 from haulspec.sources.tables import table_path
 
 
@@ -27,7 +28,7 @@ def test_tells_junk_from_trusted_text(spark, sf01):
     docs = spark.read.parquet(table_path(sf01, "documents")).selectExpr("*", "1 AS perplexity", "'x' AS kept")
     labels = spark.read.parquet(table_path(sf01, "labels"))
     train, test = labels.where("doc_id % 2 = 0 AND quality = 1"), labels.where("doc_id % 2 = 1")
-    found = kn.judge_documents(docs, train)
+    found = kn.judge_documents(docs, train, new_run_dir(spark, "t"))
     assert found.count() == docs.count()
     kept = {r.quality: r.share for r in found.join(test, "doc_id").groupBy("quality").agg(
         F.avg(F.col("kept").cast("int")).alias("share")).collect()}
@@ -38,10 +39,10 @@ def test_odd_rows(spark):
     rows = [(1, "a plain trusted text", "en"), (2, None, "en"), (3, "", None), (4, "a plain trusted text", "xx"),
             (5, "$$$$ #### $$$$", None), (1, "a plain trusted text", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    found = kn.judge_documents(docs, docs.where("doc_id = 1")).collect()
+    found = kn.judge_documents(docs, docs.where("doc_id = 1"), new_run_dir(spark, "t")).collect()
     assert sorted((r.doc_id, r.kept) for r in found) == [
         (1, True), (1, True), (2, False), (3, False), (4, True), (5, False)]
-    untrained = kn.judge_documents(docs, docs.limit(0)).collect()
+    untrained = kn.judge_documents(docs, docs.limit(0), new_run_dir(spark, "t")).collect()
     assert sorted((r.doc_id, r.kept) for r in untrained) == [
         (1, True), (1, True), (2, False), (3, False), (4, True), (5, True)]
-    assert kn.judge_documents(docs.limit(0), docs.limit(0)).count() == 0
+    assert kn.judge_documents(docs.limit(0), docs.limit(0), new_run_dir(spark, "t")).count() == 0
