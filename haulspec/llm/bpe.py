@@ -18,11 +18,13 @@ from __future__ import annotations
 import json
 import mmap
 import os
+import re
 import tempfile
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable
 from itertools import pairwise
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +37,23 @@ from pyspark.sql import functions as F
 PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+#: The same cuts for texts without characters beyond Latin, spelled out for the faster matcher.
+LETTERS, DIGITS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", "\t-\r \x85\xa0"
+LATIN_PIECE = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+| ?[^{SPACES}{LETTERS}{DIGITS}]+"
+    f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+)
+BEYOND_LATIN = re.compile("[^\x00-ɏ]")
 #: The pieces that the lexicon may hold, as a Java pattern.
 WORD = r" ?\p{L}+"
 #: Words kept in the lexicon, and the longest of them; together they bound its size.
 LEXICON_WORDS = 50_000
 WORD_CHARS = 32
 #: Encoded pieces that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
+#: Bytes from which a piece is merged in passes.
+LONG_PIECE = 256
+NO_MERGE = 1 << 63
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -127,7 +139,8 @@ class Encoder(dict):
     """Token ids of pieces, as bytes; looks a new piece up in the lexicon or merges it."""
 
     def __init__(self, merges: Iterable[tuple[int, int, int]], tokens: list[bytes], special: dict[str, int]):
-        self.rank = {a << 32 | b: (rank, new) for rank, (a, b, new) in enumerate(merges)}
+        # A pair of ids leads to its rank and, in the low bits, the id that replaces it.
+        self.rank = {a << 32 | b: rank << 32 | new for rank, (a, b, new) in enumerate(merges)}
         self.tokens = tokens
         self.of_byte = {t[0]: n for n, t in reversed(list(enumerate(tokens))) if len(t) == 1}
         self.special = {text: np.array([n], "<u4").tobytes() for text, n in special.items()}
@@ -137,15 +150,31 @@ class Encoder(dict):
     def merge(self, piece: bytes) -> list[int]:
         """Join the pair with the lowest rank, leftmost first, until none is left."""
         ids = [self.of_byte[b] for b in piece]
-        none = (len(self.rank), -1)
+        if len(ids) > LONG_PIECE:
+            return self.merge_long(ids)
+        find = self.rank.get
+        pairs = [find(a << 32 | b, NO_MERGE) for a, b in pairwise(ids)]
+        while pairs and (best := min(pairs)) != NO_MERGE:
+            i = pairs.index(best)
+            ids[i : i + 2] = [best & (1 << 32) - 1]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = find(ids[i - 1] << 32 | ids[i], NO_MERGE)
+            if i < len(pairs):
+                pairs[i] = find(ids[i] << 32 | ids[i + 1], NO_MERGE)
+        return ids
+
+    def merge_long(self, ids: list[int]) -> list[int]:
+        """The same for long pieces: every pass over the ids joins all pairs of the lowest rank."""
+        find = self.rank.get
         while len(ids) > 1:
-            rank, new = min(self.rank.get(a << 32 | b, none) for a, b in pairwise(ids))
-            if new < 0:
+            best = min(find(a << 32 | b, NO_MERGE) for a, b in pairwise(ids))
+            if best == NO_MERGE:
                 break
             joined, i = [], 0
             while i < len(ids):
-                if i + 1 < len(ids) and self.rank.get(ids[i] << 32 | ids[i + 1], none)[0] == rank:
-                    joined.append(new)
+                if i + 1 < len(ids) and find(ids[i] << 32 | ids[i + 1]) == best:
+                    joined.append(best & (1 << 32) - 1)
                     i += 2
                 else:
                     joined.append(ids[i])
@@ -175,7 +204,8 @@ class Encoder(dict):
         raw = piece.encode()
         ids = self.find(raw)
         if ids is None:
-            ids = np.array(self.merge(raw), "<u4").tobytes()
+            merged = self.merge(raw)
+            ids = pack(f"<{len(merged)}I", *merged)
         if len(self) >= REMEMBERED:
             self.clear()
         if len(piece) <= WORD_CHARS:
@@ -183,12 +213,13 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        pieces = (PIECE if BEYOND_LATIN.search(text) else LATIN_PIECE).findall
         out, at = [], 0
         for match in self.split_special.finditer(text):
-            out += map(self.__getitem__, PIECE.findall(text[at : match.start()]))
+            out += map(self.__getitem__, pieces(text[at : match.start()]))
             out.append(self.special[match[0]])
             at = match.end()
-        out += map(self.__getitem__, PIECE.findall(text[at:]))
+        out += map(self.__getitem__, pieces(text[at:]))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:

@@ -34,6 +34,8 @@ def test_same_ids_and_text_as_the_tokenizers_library(spark, tokenizer_file):
     # Odd texts made up for the test: white space of all kinds, special tokens, rare scripts, long runs.
     signs = "ab'sZ éßİ \t\n\r\x0b\x1c\x85​　 12²Ⅷ٣_-!…😀́漢字𝔸\x00<|endoftext|>"
     texts = ["".join(random.choices(signs, k=random.randint(0, 60))) for _ in range(600)]
+    latin = "".join(c for c in signs if c < "\u0250") + "'lɏªµ½\xa0"
+    texts += ["".join(random.choices(latin, k=random.randint(0, 60))) for _ in range(600)]
     texts += ["the cat's hat " * 3000, "x" * 5000, " " * 700, "<|endoftext|>", "a  <|endoftext|>  b", "", "we'll  see\n\n"]
     docs = spark.createDataFrame(
         [(i, t) for i, t in enumerate([*texts, None])], "doc_id long, text string"
