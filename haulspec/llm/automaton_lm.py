@@ -124,31 +124,34 @@ def _add_up(keys: pd.Series, counts: pd.Series, width: int) -> tuple[list[bytes]
 
 
 def _score(block: Block, word_counts: np.ndarray, pair_counts: np.ndarray, tokens: int, distinct: int) -> pd.DataFrame:
-    """Walk the automaton of a block through each of its texts."""
+    """Walk the automaton of a block through each of its texts.
+
+    The state after a word is that word, so the arcs of all steps are looked up
+    together and then added up from left to right, text by text.
+    """
     count = np.empty(block.words, np.int64)
     count[block.word_order] = word_counts
     seen = np.empty(len(block.codes), np.int64)
     seen[block.pair_order] = pair_counts
     single = (count + SMOOTHING) / (tokens + SMOOTHING * (distinct + 1))
-    before, after = np.divmod(block.codes, block.words)
-    smoothed = np.log10((seen + BACKOFF_WEIGHT * single[after]) / (count[before] + BACKOFF_WEIGHT))
-    known = seen > 0
-    arcs = dict(zip(block.codes[known].tolist(), smoothed[known].tolist()))
-    root = np.log10(single).tolist()
-    failure = np.log10(BACKOFF_WEIGHT / (count + BACKOFF_WEIGHT)).tolist()  # 0 for a state without count
-
-    rows, start, stream = [], 0, block.tokens.tolist()
-    for length in block.lengths.tolist():
-        text = stream[start : start + length]
-        score, state, fail = 0.0, -block.words, 0.0  # the root has no arcs of pairs
-        for word in text:
-            arc = arcs.get(state + word)
-            score += fail + root[word] if arc is None else arc
-            state, fail = word * block.words, failure[word]
-        ids = block.tokens[start : start + length]
-        rows.append((length, int((count[ids] > 0).sum()), float(np.log10(single[ids]).sum()), score))
-        start += length
-    return pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
+    root = np.log10(single)
+    failure = np.log10(BACKOFF_WEIGHT / (count + BACKOFF_WEIGHT))  # 0 for a word without count
+    state, word = np.divmod(block.codes, block.words)
+    arcs = np.where(
+        seen > 0,
+        np.log10((seen + BACKOFF_WEIGHT * single[word]) / (count[state] + BACKOFF_WEIGHT)),
+        failure[state] + root[word],
+    )
+    base = root[block.tokens]
+    steps = base.copy()  # texts start at the root
+    steps[block.pairs_at + 1] = arcs[block.pair_of]
+    starts = np.cumsum(block.lengths) - block.lengths
+    return pd.DataFrame({
+        "n_tokens": block.lengths,
+        "n_known": np.add.reduceat((count[block.tokens] > 0).astype(np.int64), starts),
+        "base_score": np.add.reduceat(base, starts),
+        "score": np.add.reduceat(steps, starts),
+    })
 
 
 def score_documents(docs: DataFrame, held_out: Column, run_dir: str) -> DataFrame:
