@@ -50,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, ids)``: the token ids of every document, four little-endian bytes each."""
-    return bpe.encode_documents(docs, default_tokenizer()).select(
+    return bpe.encode_documents(docs, default_tokenizer(), new_run_dir(spark, "tokens")).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids"
     )
 

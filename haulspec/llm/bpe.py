@@ -33,6 +33,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulspec.sources.sinks import write_table
+
 #: How byte-level tokenizers cut a text before merging.
 PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -46,8 +48,9 @@ LATIN_PIECE = re.compile(
 BEYOND_LATIN = re.compile("[^\x00-ɏ]")
 #: The pieces that the lexicon may hold, as a Java pattern.
 WORD = r" ?\p{L}+"
-#: Words kept in the lexicon, and the longest of them; together they bound its size.
-LEXICON_WORDS = 50_000
+#: A word is frequent if it makes up at least this share of all words, so there are at most
+#: 1 / FREQUENT of them; with the longest word this bounds the lexicon.
+FREQUENT = 1 / 200_000
 WORD_CHARS = 32
 #: Encoded pieces that a worker remembers before it starts anew.
 REMEMBERED = 600_000
@@ -227,19 +230,18 @@ class Encoder(dict):
         return b"".join(map(self.tokens.__getitem__, numbers)).decode("utf-8", "replace")
 
 
-def frequent_words(texts: DataFrame, words: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words of a text column, counted over all rows; ties by code point."""
+def frequent_words(texts: DataFrame, run_dir: str) -> list[str]:
+    """The frequent words of a text column, counted over all rows."""
     column = texts.columns[0]
-    rows = (
+    counts = write_table(
         texts.select(F.explode(F.regexp_extract_all(column, F.lit(WORD), F.lit(0))).alias("word"))
         .where(F.length("word") <= WORD_CHARS)
         .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(words)
-        .collect()
+        .count(),
+        f"{run_dir}/words",
     )
-    return [r["word"] for r in rows]
+    least = (counts.agg(F.sum("count")).first()[0] or 0) * FREQUENT
+    return sorted(r["word"] for r in counts.where(F.col("count") >= least).select("word").collect())
 
 
 class Tokenizer:
@@ -313,14 +315,14 @@ class Tokenizer:
 _ENCODERS: dict[str, Encoder] = {}
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, run_dir: str) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs`` (doc_id, text)."""
-    tokenizer = Tokenizer(docs.sparkSession, tokenizer_file, frequent_words(docs.select("text")))
+    tokenizer = Tokenizer(docs.sparkSession, tokenizer_file, frequent_words(docs.select("text"), run_dir))
     return docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
 
 
-def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def round_trip(docs: DataFrame, tokenizer_file: str, run_dir: str) -> DataFrame:
     """``(doc_id, ids, decoded)`` for every row of ``docs`` (doc_id, text)."""
-    tokenizer = Tokenizer(docs.sparkSession, tokenizer_file, frequent_words(docs.select("text")))
+    tokenizer = Tokenizer(docs.sparkSession, tokenizer_file, frequent_words(docs.select("text"), run_dir))
     encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
     return encoded.withColumn("decoded", tokenizer.decode(F.col("ids")))

@@ -70,7 +70,9 @@ def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of their decoding."""
-    found = bpe.round_trip(_read(spark, data_dir, "documents"), default_tokenizer())
+    found = bpe.round_trip(
+        _read(spark, data_dir, "documents"), default_tokenizer(), new_run_dir(spark, "tokens")
+    )
     return found.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),

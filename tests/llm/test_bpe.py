@@ -6,6 +6,7 @@ import pytest
 import tokenizers
 
 from haulspec.llm import bpe
+from haulspec.sources.sinks import new_run_dir
 
 
 @pytest.fixture(scope="module")
@@ -41,11 +42,11 @@ def test_same_ids_and_text_as_the_tokenizers_library(spark, tokenizer_file):
         [(i, t) for i, t in enumerate([*texts, None])], "doc_id long, text string"
     ).selectExpr("*", "'clash' AS ids", "1 AS decoded")
     library = tokenizers.Tokenizer.from_file(tokenizer_file)
-    rows = bpe.round_trip(docs, tokenizer_file).collect()
+    rows = bpe.round_trip(docs, tokenizer_file, new_run_dir(spark, "t")).collect()
     assert len(rows) == len(texts) + 1
     for row in rows:
         text = [*texts, ""][row.doc_id]
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(row.ids, "<u4").tolist() == ids, repr(text)
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
-    assert bpe.round_trip(docs.limit(0), tokenizer_file).count() == 0
+    assert bpe.round_trip(docs.limit(0), tokenizer_file, new_run_dir(spark, "t")).count() == 0
