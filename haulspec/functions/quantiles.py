@@ -74,8 +74,8 @@ def exact_quantiles(
         .groupBy(group, "pi")
         .agg(F.min(value).alias("q"))
     )
-    found = targets.select(group, "pi", "hi").join(walked, [group, "pi"], "left").select(
-        group, "pi", F.coalesce("q", "hi").alias("q")
+    found = targets.select(group, "pi").join(walked, [group, "pi"], "left").select(
+        group, "pi", "q"
     )
     return found.groupBy(group).pivot("pi", list(range(len(percents)))).agg(
         F.first("q")

@@ -21,16 +21,3 @@ def fleet_scalar(one_row: DataFrame) -> Column:
 def min_max_scaled(value: Column, lo: Column, hi: Column) -> Column:
     """(value - lo) / (hi - lo), and 0 when the range is empty."""
     return F.when(hi > lo, (value - lo) / (hi - lo)).otherwise(F.lit(0.0))
-
-
-def min_max_scale(
-    df: DataFrame, col: str, out: str, by: list[str] | None = None
-) -> DataFrame:
-    """Min-max scale ``col`` into ``out`` over the whole frame or per ``by`` key."""
-    if not by:
-        s = fleet_scalar(df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")))
-        return df.withColumn(out, min_max_scaled(F.col(col), s["lo"], s["hi"]))
-    stats = df.groupBy(*by).agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    return df.join(stats, by, "inner").withColumn(
-        out, min_max_scaled(F.col(col), F.col("_lo"), F.col("_hi"))
-    ).drop("_lo", "_hi")

@@ -68,9 +68,14 @@ def penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return fm.penalty_map(fm.power_levels(fuel_map_long(spark, data_dir)))
 
 
-def engine_penalty_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relative penalty of every map cell against its level's sweet spot, in [0, 1] per map."""
-    return penalty(spark, data_dir)
+def engine_penalty_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Relative penalty of every map cell against its level's sweet spot, in [0, 1] per map.
+
+    Stored as ``penalty``, one folder for each engine map.
+    """
+    run = out_dir or new_run_dir(spark, "engine_penalty_map")
+    found = penalty(spark, data_dir)
+    return write_table(found, f"{run}/penalty", ["engine_map"]).select(*found.columns)
 
 
 def kpi_ready(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,9 +84,10 @@ def config_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sales_group_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Engine descriptions per sales group with their trucks."""
-    return group_mapping(enriched(spark, data_dir))
+def sales_group_mapping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Engine descriptions per sales group with their trucks, stored as ``mapping``."""
+    run = out_dir or new_run_dir(spark, "sales_group_mapping")
+    return write_table(group_mapping(enriched(spark, data_dir)), f"{run}/mapping")
 
 
 def clean_engine_spectra(spectra: DataFrame, info: DataFrame) -> DataFrame:

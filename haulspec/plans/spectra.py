@@ -52,8 +52,13 @@ def interval_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def spectra_outlier_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of both 1-D spectra whose truck is not on the outlier list."""
+def spectra_outlier_exclusion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows of both 1-D spectra whose truck is not on the outlier list.
+
+    The distinct trucks before and after are stored as ``trucks``.
+    """
+    run = out_dir or new_run_dir(spark, "spectra_outlier_exclusion")
+    write_table(outlier_exclusion_report(spark, data_dir), f"{run}/trucks")
     frames = [
         kept_spectrum(spark, data_dir, s).select(
             F.lit(s).alias("spectrum"), "vin", "sales_group", "x1_interval", "count"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,6 @@ from haulspec.operators import telemetry as tm
 from haulspec.sources.sinks import new_run_dir, write_table
 from haulspec.sources.tables import read_table
 
-log = logging.getLogger("haulspec")
-
 # Arrival time (UTC) that splits the telemetry into an earlier and a later batch.
 BATCH_SPLIT = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
@@ -22,9 +20,15 @@ def _telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "telemetry")
 
 
-def telemetry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per truck: all rows, re-sent copies, quarantined and valid samples."""
-    return tm.validation_counts(_telemetry(spark, data_dir))
+def store_samples(telemetry: DataFrame, path: str) -> DataFrame:
+    """Store each distinct sample once, valid and quarantined ones (with their reason) in folders of their own."""
+    return write_table(tm.validated_samples(telemetry), path, ["valid"])
+
+
+def telemetry_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per truck: all rows, re-sent copies, quarantined and valid samples, which are stored."""
+    run = out_dir or new_run_dir(spark, "telemetry_validation")
+    return tm.validation_counts(store_samples(_telemetry(spark, data_dir), f"{run}/samples"))
 
 
 def telemetry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,44 +45,42 @@ def spectra_from_telemetry_job(spark: SparkSession, data_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Spectra from telemetry, stored with the quarantined and valid samples and label tables."""
     run = out_dir or new_run_dir(spark, "spectra_from_telemetry")
-    samples = write_table(
-        _telemetry(spark, data_dir).distinct().withColumn("reason", tm.quarantine_reason()),
-        f"{run}/samples",
-    )
-    samples.where(F.col("reason").isNotNull()).write.parquet(f"{run}/quarantined")
-    samples.where(F.col("reason").isNull()).drop("reason").write.parquet(f"{run}/valid")
-    spectra = write_table(tm.spectra_from_samples(samples.drop("reason")), f"{run}/spectra")
+    samples = store_samples(_telemetry(spark, data_dir), f"{run}/samples")
+    spectra = write_table(tm.spectra_from_samples(samples), f"{run}/spectra")
     for name, table in tm.label_tables(spectra).items():
         table.write.parquet(f"{run}/{name}")
     return spectra
 
 
-def incremental_spectra(spark: SparkSession, earlier: DataFrame, later: DataFrame,
-                        run: str) -> DataFrame:
-    """Spectra of ``earlier`` stored, then ``later`` folded in; returns the merged table.
+@dataclass(frozen=True)
+class StoredSpectra:
+    """Spectra and the folders of the samples that they already count."""
+
+    spectra: DataFrame
+    seen: tuple[str, ...]
 
-    The stored set of seen samples makes a sample of ``later`` that was
-    already counted in ``earlier`` count once overall.
+
+def fold_batch(batch: DataFrame, stored: StoredSpectra | None, run: str) -> StoredSpectra:
+    """Add a batch of telemetry to stored spectra, or start with it; stores the result below ``run``.
+
+    Samples that an earlier batch holds too count once.
     """
-    seen = write_table(earlier.select(*tm.TELEMETRY_COLUMNS).distinct(), f"{run}/seen/v1")
-    base = write_table(tm.spectra_from_samples(seen), f"{run}/spectra/v1")
-    fresh = write_table(tm.unseen(later, seen), f"{run}/seen/v2_added")
-    delta = tm.spectra_from_samples(fresh)
-    merged = write_table(tm.merge_spectra(base, delta), f"{run}/spectra/v2")
-    log.info("merged %d new samples into the spectra", fresh.count())
-    return merged
+    if stored is None:
+        fresh = write_table(batch.select(*tm.TELEMETRY_COLUMNS).distinct(), f"{run}/seen")
+        return StoredSpectra(write_table(tm.spectra_from_samples(fresh), f"{run}/spectra"), (f"{run}/seen",))
+    seen = batch.sparkSession.read.parquet(*stored.seen)
+    fresh = write_table(tm.unseen(batch, seen), f"{run}/seen")
+    merged = tm.merge_spectra(stored.spectra, tm.spectra_from_samples(fresh))
+    return StoredSpectra(write_table(merged, f"{run}/spectra"), (*stored.seen, f"{run}/seen"))
 
 
 def spectra_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spectra built from samples received before the split, then updated with the rest."""
     t = _telemetry(spark, data_dir)
     utc_split = F.timestamp_seconds(F.lit(int(BATCH_SPLIT.timestamp())))
-    return incremental_spectra(
-        spark,
-        t.where(F.col("received_at") < utc_split),
-        t.where(F.col("received_at") >= utc_split),
-        new_run_dir(spark, "spectra_incremental"),
-    )
+    run = new_run_dir(spark, "spectra_incremental")
+    earlier = fold_batch(t.where(F.col("received_at") < utc_split), None, f"{run}/1")
+    return fold_batch(t.where(F.col("received_at") >= utc_split), earlier, f"{run}/2").spectra
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +98,8 @@ def telemetry_active_trucks_approx(spark: SparkSession, data_dir: str,
                                    rsd: float = 0.02) -> DataFrame:
     """Approximate distinct trucks per day and sales group (HyperLogLog++)."""
     info = read_table(spark, data_dir, "vehicle_info").select("vin", "sales_group")
-    return _telemetry(spark, data_dir).select("vin", "ts").join(info, "vin", "left").groupBy(
-        tm.utc_day(F.col("ts")).alias("day"), "sales_group"
-    ).agg(F.approx_count_distinct("vin", rsd).cast("double").alias("trucks_est"))
+    # One row per truck and day before the join, so that a truck with many samples is no hot key.
+    days = _telemetry(spark, data_dir).select("vin", tm.utc_day(F.col("ts")).alias("day")).distinct()
+    return days.join(info, "vin", "left").groupBy("day", "sales_group").agg(
+        F.approx_count_distinct("vin", rsd).cast("double").alias("trucks_est")
+    )

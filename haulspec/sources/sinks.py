@@ -37,13 +37,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def enable_checkpoints(spark: SparkSession) -> str:
-    """Point ``DataFrame.checkpoint`` at the shared folder and return it."""
-    path = shared_dir(spark)
-    spark.sparkContext.setCheckpointDir(f"{path}/rdd")
-    return path
-
-
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/haulspec/{job}/{uuid.uuid4().hex}"
@@ -54,7 +47,9 @@ def write_table(
 ) -> DataFrame:
     """Write ``df`` as parquet at a path no one else writes to and read it back."""
     writer = df.write.mode("errorifexists")
+    reader = df.sparkSession.read
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+        reader = reader.schema(df.schema)  # folder names alone don't tell the columns' types
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return reader.parquet(path)
