@@ -311,6 +311,20 @@ class Tokenizer:
 
         return text_of(ids)
 
+    def there_and_back(self, text: Column) -> Column:
+        """Struct of the ``ids`` of a text column and the text ``decoded`` from them."""
+
+        @F.arrow_udf("struct<ids:binary,decoded:string>")
+        def both(texts: pa.Array) -> pa.Array:
+            encoder = self.encoder()
+            ids = [encoder.encode(t.as_py() or "") for t in texts]
+            decoded = map(encoder.decode, ids)
+            return pa.StructArray.from_arrays(
+                [pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], ["ids", "decoded"]
+            )
+
+        return both(text)
+
 
 _ENCODERS: dict[str, Encoder] = {}
 
@@ -324,5 +338,5 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, run_dir: str) -> Data
 def round_trip(docs: DataFrame, tokenizer_file: str, run_dir: str) -> DataFrame:
     """``(doc_id, ids, decoded)`` for every row of ``docs`` (doc_id, text)."""
     tokenizer = Tokenizer(docs.sparkSession, tokenizer_file, frequent_words(docs.select("text"), run_dir))
-    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("ids")))
+    found = docs.select("doc_id", tokenizer.there_and_back(F.col("text")).alias("found"))
+    return found.select("doc_id", "found.ids", "found.decoded")

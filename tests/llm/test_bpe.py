@@ -4,9 +4,10 @@ import random
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from haulspec.llm import bpe
-from haulspec.sources.sinks import new_run_dir
+from haulspec.sources.sinks import new_run_dir, write_table
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,13 @@ def test_same_ids_and_text_as_the_tokenizers_library(spark, tokenizer_file):
         assert np.frombuffer(row.ids, "<u4").tolist() == ids, repr(text)
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
     assert bpe.round_trip(docs.limit(0), tokenizer_file, new_run_dir(spark, "t")).count() == 0
+
+
+def test_stored_ids_decode(spark, tokenizer_file):
+    texts = {1: "Some words, é😀", 2: "", 3: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    ids = bpe.encode_documents(docs, tokenizer_file, new_run_dir(spark, "t"))
+    ids = write_table(ids, new_run_dir(spark, "t"))
+    tokenizer = bpe.Tokenizer(spark, tokenizer_file, [])
+    found = ids.select("doc_id", tokenizer.decode(F.col("ids")).alias("text")).collect()
+    assert {r.doc_id: r.text for r in found} == {k: t or "" for k, t in texts.items()}
