@@ -21,7 +21,10 @@ CDF columns, compiled by whole-stage codegen.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,20 +90,65 @@ def distance_summary(pairs: DataFrame, trucks: DataFrame) -> DataFrame:
     )
 
 
-def nearest_neighbours(pairs: DataFrame, k: int) -> DataFrame:
-    """For each vin its ``k`` closest other vins, ties to the smaller neighbour.
+def cdf_distances(a: np.ndarray, b: np.ndarray, width: float) -> np.ndarray:
+    """W1 between each row of ``a`` and each of ``b``, added up bin by bin as in ``wasserstein_pairs``."""
+    total = np.zeros((len(a), len(b)))
+    for i in range(a.shape[1]):
+        total += np.abs(np.subtract.outer(a[:, i], b[:, i]))
+    return total * width
 
-    ``row_number() <= k`` is planned as a group limit, so each task keeps only
-    its local top k per vin before the shuffle.
+
+def over_block_pairs(points: DataFrame, blocks: int, visit: Callable, schema: str) -> DataFrame:
+    """Rows that ``visit((lo, hi), rows_lo, rows_hi)`` makes of every pair of blocks of trucks.
+
+    For work over all pairs that returns few rows: a task holds two blocks at
+    a time and no pair leaves it.  With ``lo == hi`` both sides are the same
+    block, so it holds each pair twice and each truck with itself.
     """
-    both = pairs.select(
-        F.col("vin_a").alias("vin"), F.col("vin_b").alias("neighbour"), "w1"
-    ).unionByName(
-        pairs.select(F.col("vin_b").alias("vin"), F.col("vin_a").alias("neighbour"), "w1")
-    )
+    spark = points.sparkSession
+    block = F.pmod(F.xxhash64("vin"), F.lit(blocks)).cast("int")
+    tasks = max(spark.sparkContext.defaultParallelism, blocks * (blocks + 1) // 8)
+    placed = points.withColumn("_blk", block)
+    lo = placed.withColumn("_hi", F.explode(F.sequence("_blk", F.lit(blocks - 1)))).withColumnRenamed("_blk", "_lo")
+    hi = placed.withColumn("_lo", F.explode(F.sequence(F.lit(0), "_blk"))).withColumnRenamed("_blk", "_hi")
+    # A fixed number of tasks: the work grows with the pairs, not with the few bytes that are shuffled.
+    sides = [side.repartition(tasks, "_lo", "_hi").groupBy("_lo", "_hi") for side in (lo, hi)]
+
+    def filled(key: tuple, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame() if a.empty or b.empty else visit(key, a, b)
+
+    return sides[0].cogroup(sides[1]).applyInPandas(filled, schema)
+
+
+def nearest_neighbours(cdf: DataFrame, width: float, blocks: int, k: int) -> DataFrame:
+    """For each vin of ``(vin, cdf)`` its ``k`` closest other vins, ties to the smaller neighbour.
+
+    Every pair is compared; each pair of blocks hands on only the ``k``
+    closest of its trucks, so the pair table is never stored or shuffled.
+    """
+
+    def closest(vins: np.ndarray, others: np.ndarray, d: np.ndarray) -> pd.DataFrame:
+        # The neighbours are in order of their vins, which a stable sort keeps for equal distances.
+        order = np.argsort(d, axis=1, kind="stable")[:, :k]
+        found = pd.DataFrame({
+            "vin": np.repeat(vins, order.shape[1]), "neighbour": others[order].ravel(),
+            "w1": np.take_along_axis(d, order, 1).ravel(),
+        })
+        return found[np.isfinite(found["w1"])]
+
+    def visit(key: tuple, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        a, b = a.sort_values("vin"), b.sort_values("vin")
+        d = cdf_distances(np.stack(a["cdf"]), np.stack(b["cdf"]), width)
+        left, right = a["vin"].to_numpy(), b["vin"].to_numpy()
+        if key[0] == key[1]:
+            np.fill_diagonal(d, np.inf)
+            return closest(left, right, d)
+        return pd.concat([closest(left, right, d), closest(right, left, d.T)])
+
+    found = over_block_pairs(cdf.select("vin", "cdf"), blocks, visit, "vin string, neighbour string, w1 double")
     w = Window.partitionBy("vin").orderBy("w1", "neighbour")
     return (
-        both.withColumn("rank", F.row_number().over(w))
+        found.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("vin", "rank", "neighbour", "w1")
     )

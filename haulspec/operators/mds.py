@@ -1,51 +1,53 @@
-"""Metric multidimensional scaling of a pair-distance table (distributed SMACOF).
+"""Metric multidimensional scaling of trucks by the Wasserstein-1 distances of their spectra.
 
 The embedding places every truck in ``k`` dimensions so that Euclidean
-distances approximate the given pair distances.  It runs in three steps:
-
-1. **Landmarks.**  The ``m`` trucks with the smallest ``xxhash64(vin)`` (a
-   deterministic, data-independent sample; ``m`` is a parameter, not a data
-   size) get a classical MDS start refined by SMACOF on their m x m distance
-   block, which is the only part of the pair table that reaches the driver.
-2. **Placement.**  Every other truck is placed by least-squares
-   triangulation against the landmarks (landmark MDS, de Silva & Tenenbaum
-   2004).  It is linear in the squared distances, so it is one distributed
-   ``groupBy`` over the truck-landmark pairs joined to an m-row weight table.
-3. **Refinement.**  Guttman-transform iterations over *all* pairs until the
-   stress stops falling.  The pair table is stored once in both directions,
-   hash-partitioned by its first truck and cached, so one iteration is a
-   single map-only stage: each task owns complete rows of the distance matrix
-   and emits the new coordinates of its trucks; only the n x k coordinates
-   travel (broadcast out, collected back).
-
-The coordinates are O(n) while the pair table is O(n^2), so any fleet whose
-pair table can be stored has coordinates that fit in the driver; the size is
-still checked against ``max_driver_bytes`` before the first broadcast.
+distances approximate the W1 distances.  It runs in two steps, the same for
+every fleet size:
+
+1. **Start.**  A bounded sample of landmark trucks (the ``n_landmarks``
+   smallest ``xxhash64(vin)``) is scaled on its own.  Every truck of the
+   fleet is then placed by its distances to the landmarks, task by task and
+   without a shuffle.
+2. **Refinement.**  Guttman transforms over *all* pairs of trucks until the
+   stress stops falling; a transform never raises it.  Distances are computed
+   where they are needed, one pair of blocks at a time, and summed by truck,
+   so the n x n matrix is never stored.  The coordinates stay in a table,
+   written after each transform; only its totals reach the Spark driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from haulspec.operators import distance as dist
 from haulspec.sources.sinks import write_table
 
+# Sums over pairs of a distance d and its embedded distance e; each pair counts once.
+SUMS = ["pairs", "sum_d", "sum_e", "sum_dd", "sum_ee", "sum_de", "sum_residual"]
+
 
 @dataclass
 class Embedding:
     coords: DataFrame  # vin, mds1..mdsk
-    stress_raw: float
-    stress_norm: float
+    totals: dict[str, float | None]  # SUMS, min_w1 and max_w1 over all pairs
     iterations: int
-    pairs: int
     trucks: int
 
+    @property
+    def pairs(self) -> int:
+        return round(self.totals["pairs"] or 0)
+
+    @property
+    def stress_norm(self) -> float:
+        """Root of the squared residuals as a share of the squared distances; 0 without distances."""
+        return float(np.sqrt(self.totals["sum_residual"] / self.totals["sum_dd"])) if self.totals["sum_dd"] else 0.0
+
 
 def classical_mds(d: np.ndarray, k: int) -> np.ndarray:
     """Torgerson scaling of a dense distance matrix; missing dimensions are 0."""
@@ -63,197 +65,140 @@ def classical_mds(d: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
+def euclidean(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Distances between the rows of ``a`` and ``b``."""
+    total = np.zeros((len(a), len(b)))
+    for c in range(a.shape[1]):
+        total += np.subtract.outer(a[:, c], b[:, c]) ** 2
+    return np.sqrt(total)
+
+
+def ratios(d: np.ndarray, e: np.ndarray) -> np.ndarray:
+    """``d / e``, and 0 where the points coincide."""
+    return np.divide(d, e, out=np.zeros_like(d), where=e > 0)
+
+
 def smacof_dense(d: np.ndarray, x: np.ndarray, max_iter: int, eps: float) -> np.ndarray:
-    """Guttman iterations on a small dense block (the landmark start)."""
-    n = d.shape[0]
-    if n < 2:
-        return x
-    iu = np.triu_indices(n, 1)
-    prev = None
+    """Guttman transforms of a few points, given all their distances."""
+    previous = np.inf
     for _ in range(max_iter):
-        diff = x[:, None, :] - x[None, :, :]
-        e = np.sqrt((diff**2).sum(-1))
-        stress = ((e[iu] - d[iu]) ** 2).sum()
-        if prev is not None and (prev == 0 or (prev - stress) / prev < eps):
+        e = euclidean(x, x)
+        stress = ((e - d) ** 2).sum()
+        if previous - stress <= eps * stress:
             break
-        prev = stress
-        r = np.divide(d, e, out=np.zeros_like(d), where=e > 0)
-        np.fill_diagonal(r, 0.0)
-        b = -r
-        np.fill_diagonal(b, r.sum(1))
-        x = b @ x / n
+        previous = stress
+        r = ratios(d, e)
+        x = (x * r.sum(1)[:, None] - r @ x) / len(d)
     return x
 
 
-def _index_points(points: DataFrame, path: str) -> DataFrame:
-    """Dense ids 0..n-1 in hash order (landmarks are the first m ids)."""
-    spark = points.sparkSession
-    ordered = points.select("vin").distinct().orderBy(F.xxhash64("vin"), "vin")
-    indexed = ordered.rdd.zipWithIndex().map(lambda t: (t[0][0], int(t[1])))
-    schema = T.StructType([
-        T.StructField("vin", T.StringType(), False),
-        T.StructField("idx", T.LongType(), False),
-    ])
-    return write_table(spark.createDataFrame(indexed, schema), path)
-
-
-def _matrix_rows(pairs: DataFrame, index: DataFrame, partitions: int) -> DataFrame:
-    """Both directions ``(i, j, d)`` of every pair, hash-partitioned by ``i`` and cached."""
-    a = index.select(F.col("vin").alias("vin_a"), F.col("idx").alias("ia"))
-    b = index.select(F.col("vin").alias("vin_b"), F.col("idx").alias("ib"))
-    ij = pairs.join(a, "vin_a").join(b, "vin_b").select("ia", "ib", "w1")
-    both = ij.select(
-        F.col("ia").alias("i"), F.col("ib").alias("j"), F.col("w1").alias("d")
-    ).unionByName(
-        ij.select(F.col("ib").alias("i"), F.col("ia").alias("j"), F.col("w1").alias("d"))
-    )
-    rows = both.repartition(partitions, "i").persist(StorageLevel.MEMORY_AND_DISK)
-    rows.count()
-    return rows
-
-
-def _step_schema(k: int) -> T.StructType:
-    return T.StructType(
-        [T.StructField("i", T.LongType())]
-        + [T.StructField(f"x{c}", T.DoubleType()) for c in range(k)]
-        + [T.StructField("stress", T.DoubleType())]
-    )
+@dataclass
+class Landmarks:
+    """Scaled trucks that place others by their distances."""
+
+    cdf: np.ndarray
+    coords: np.ndarray
+    width: float
+
+    @classmethod
+    def fit(cls, cdf: np.ndarray, width: float, k: int) -> Landmarks:
+        d = dist.cdf_distances(cdf, cdf, width)
+        return cls(cdf, smacof_dense(d, classical_mds(d, k), 1000, 1e-4), width)
+
+    def place(self, cdf: np.ndarray, steps: int = 60) -> np.ndarray:
+        """Coordinates of other trucks: a linear guess, then transforms against the fixed landmarks."""
+        weights = np.linalg.lstsq(np.c_[self.cdf, np.ones(len(self.cdf))], self.coords, rcond=1e-6)[0]
+        x = np.c_[cdf, np.ones(len(cdf))] @ weights
+        d = dist.cdf_distances(cdf, self.cdf, self.width)
+        for _ in range(steps):
+            r = ratios(d, euclidean(x, self.coords))
+            x = self.coords.mean(0) + (x * r.sum(1)[:, None] - r @ self.coords) / len(self.coords)
+        return x
 
 
-def _guttman_step(rows: DataFrame, x: np.ndarray) -> tuple[np.ndarray, float]:
-    """One Guttman transform over all pairs; returns new coordinates and the old stress."""
-    n, k = x.shape
-    bx = rows.sparkSession.sparkContext.broadcast(x)
+def place_all(cdf: DataFrame, landmarks: Landmarks, axes: list[str]) -> DataFrame:
+    """``(vin, cdf, mds1..mdsk)`` of every truck from the landmarks."""
 
-    def update(batches):
-        xs = bx.value
-        s = np.zeros(n)
-        t = np.zeros((n, k))
-        seen = np.zeros(n, dtype=bool)
-        stress = 0.0
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            i = batch["i"].to_numpy()
-            j = batch["j"].to_numpy()
-            d = batch["d"].to_numpy()
-            diff = xs[i] - xs[j]
-            e = np.sqrt((diff**2).sum(1))
-            r = np.divide(d, e, out=np.zeros_like(d), where=e > 0)
-            s += np.bincount(i, r, minlength=n)
-            for c in range(k):
-                t[:, c] += np.bincount(i, r * xs[j, c], minlength=n)
-            seen[i] = True
-            stress += float(((e - d) ** 2).sum()) / 2.0
-        idx = np.nonzero(seen)[0]
-        if len(idx) == 0:
-            return
-        new = (xs[idx] * s[idx, None] - t[idx]) / n
-        stresses = np.zeros(len(idx))
-        stresses[0] = stress
-        out = {"i": idx.astype(np.int64)}
-        out.update({f"x{c}": new[:, c] for c in range(k)})
-        out["stress"] = stresses
-        yield pd.DataFrame(out)
-
-    out = rows.mapInPandas(update, _step_schema(k)).collect()
-    bx.unpersist()
-    new_x = x.copy()
-    stress = 0.0
-    for r in out:
-        new_x[r["i"]] = [r[f"x{c}"] for c in range(k)]
-        stress += r["stress"]
-    return new_x, stress
-
-
-def _refine(rows: DataFrame, x: np.ndarray, max_iter: int, eps: float,
-            relax: float) -> tuple[np.ndarray, float, int]:
-    """Over-relaxed Guttman iterations with a monotone fallback."""
-    prev_stress = None
-    prev_plain = None
-    prev_x = x
-    iterations = 0
-    while True:
-        plain, stress = _guttman_step(rows, x)
-        if prev_stress is not None and stress > prev_stress:
-            if relax == 1.0:
-                # A plain Guttman step never raises the stress; a rise is rounding at convergence.
-                return prev_x, prev_stress, iterations
-            x, relax = prev_plain, 1.0
-            continue
-        if prev_stress is not None and (prev_stress == 0 or (prev_stress - stress) / prev_stress < eps):
-            return x, stress, iterations
-        if iterations >= max_iter:
-            return x, stress, iterations
-        prev_stress, prev_plain, prev_x = stress, plain, x
-        x = x + relax * (plain - x)
-        iterations += 1
+            for start in range(0, len(batch), 1000):
+                part = batch.iloc[start:start + 1000].reset_index(drop=True)
+                x = landmarks.place(np.stack(part["cdf"]))
+                yield part.assign(**{axis: x[:, c] for c, axis in enumerate(axes)})
+
+    schema = "vin string, cdf array<double>, " + ", ".join(f"{a} double" for a in axes)
+    return cdf.select("vin", "cdf").mapInPandas(place, schema)
+
+
+def guttman_step(points: DataFrame, width: float, blocks: int, trucks: int, axes: list[str]) -> DataFrame:
+    """The points after one transform, with each truck's share of the totals before it."""
+
+    def side(vins: pd.Series, r: np.ndarray, others: np.ndarray, **totals) -> pd.DataFrame:
+        pull = r @ others
+        return pd.DataFrame({"vin": vins, "weight": r.sum(1)} | {f"pull_{a}": pull[:, c] for c, a in enumerate(axes)}
+                            | dict.fromkeys(SUMS, 0.0) | {"min_w1": np.inf, "max_w1": -np.inf} | totals)
+
+    def update(key: tuple, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        same = key[0] == key[1]
+        if same:
+            b = a
+        xa, xb = a[axes].to_numpy(), b[axes].to_numpy()
+        d = dist.cdf_distances(np.stack(a["cdf"]), np.stack(b["cdf"]), width)
+        e = euclidean(xa, xb)
+        r = ratios(d, e)
+        share = 0.5 if same else 1.0  # a block against itself holds each pair twice
+        products = {"sum_d": d, "sum_e": e, "sum_dd": d * d, "sum_ee": e * e, "sum_de": d * e,
+                    "sum_residual": (e - d) ** 2}
+        totals = {name: share * values.sum(1) for name, values in products.items()}
+        other = ~np.eye(len(a), dtype=bool) if same else np.ones(d.shape, dtype=bool)
+        rows = side(a["vin"], r, xb, **totals, pairs=share * other.sum(1),
+                    min_w1=d.min(1, where=other, initial=np.inf), max_w1=d.max(1, where=other, initial=-np.inf))
+        return rows if same else pd.concat([rows, side(b["vin"], r.T, xa)])
+
+    sums = ["weight", *[f"pull_{a}" for a in axes], *SUMS]
+    schema = "vin string, " + ", ".join(f"{c} double" for c in [*sums, "min_w1", "max_w1"])
+    moves = dist.over_block_pairs(points.select("vin", "cdf", *axes), blocks, update, schema).groupBy("vin").agg(
+        *[F.sum(c).alias(c) for c in sums], F.min("min_w1").alias("min_w1"), F.max("max_w1").alias("max_w1")
+    )
+    return points.select("vin", "cdf", *axes).join(moves, "vin").select(
+        "vin", "cdf", *[((F.col(a) * F.col("weight") - F.col(f"pull_{a}")) / trucks).alias(a) for a in axes],
+        *SUMS, "min_w1", "max_w1",
+    )
 
 
 def embed(
-    pairs: DataFrame,
-    points: DataFrame,
+    cdf: DataFrame,
+    width: float,
     run_dir: str,
     n_components: int = 3,
     max_iter: int = 300,
-    eps: float = 1e-3,
-    n_landmarks: int = 200,
-    relax: float = 1.8,
-    partitions: int | None = None,
-    max_driver_bytes: int = 512 * 1024 * 1024,
+    eps: float = 1e-2,
+    n_landmarks: int = 400,
+    block_rows: int = 2000,
 ) -> Embedding:
-    """Embed the trucks of ``points`` (column vin) given ``pairs`` (vin_a, vin_b, w1).
+    """Embed the trucks of the stored table ``cdf`` ``(vin, cdf)``, one row each, on a grid of ``width``.
 
-    Every unordered pair of distinct trucks of ``points`` must be in ``pairs``.
-    Stops when the stress improves by less than ``eps`` (relative) or after
-    ``max_iter`` refinement iterations.  Steps are over-relaxed by ``relax``
-    (``x + relax * (guttman(x) - x)``); a step that raises the stress is
-    replaced by the plain Guttman step, which never does.
+    Stops when a transform lowers the squared stress by less than ``eps``
+    (relative) or after ``max_iter`` transforms.  No trucks give no rows; a
+    single one lies at the origin.
     """
-    spark: SparkSession = pairs.sparkSession
-    k = n_components
-    index = _index_points(points, f"{run_dir}/index")
-    n = index.count()
-    if n * k * 8 > max_driver_bytes:
-        raise ValueError(f"{n} trucks x {k} coordinates exceed max_driver_bytes")
-    n_pairs = pairs.count()
-    parts = partitions or max(
-        spark.sparkContext.defaultParallelism, int(np.ceil(2 * n_pairs / 2_000_000))
-    )
-    rows = _matrix_rows(pairs, index, parts)
-    try:
-        m = min(n, n_landmarks)
-        block = np.zeros((m, m))
-        for r in rows.where((F.col("i") < m) & (F.col("j") < m)).collect():
-            block[r["i"], r["j"]] = r["d"]
-        y = smacof_dense(block, classical_mds(block, k), 1000, 1e-6)
-        x = np.zeros((n, k))
-        x[:m] = y
-        if n > m:
-            a = -2.0 * (y - y.mean(0))
-            p = np.linalg.pinv(a)  # k x m
-            offset = p @ (y**2).sum(1)
-            weights = spark.createDataFrame(
-                [(int(l), *map(float, p[:, l])) for l in range(m)],
-                ["j"] + [f"p{c}" for c in range(k)],
-            )
-            placed = (
-                rows.where((F.col("i") >= m) & (F.col("j") < m))
-                .join(F.broadcast(weights), "j")
-                .groupBy("i")
-                .agg(*[F.sum(F.col(f"p{c}") * F.col("d") * F.col("d")).alias(f"x{c}")
-                       for c in range(k)])
-                .collect()
-            )
-            for r in placed:
-                x[r["i"]] = [r[f"x{c}"] - offset[c] for c in range(k)]
-        x, stress, iterations = _refine(rows, x, max_iter, eps, relax)
-        sum_d2 = rows.agg(F.sum(F.col("d") * F.col("d"))).first()[0] or 0.0
-        sum_d2 /= 2.0
-    finally:
-        rows.unpersist()
-    coords = spark.createDataFrame(
-        [(int(i), *map(float, x[i])) for i in range(n)],
-        ["idx"] + [f"mds{c + 1}" for c in range(k)],
-    )
-    coords = write_table(index.join(coords, "idx").drop("idx"), f"{run_dir}/coords")
-    norm = float(np.sqrt(stress / sum_d2)) if sum_d2 > 0 else 0.0
-    return Embedding(coords, float(stress), norm, iterations, int(n_pairs), int(n))
+    axes = [f"mds{c + 1}" for c in range(n_components)]
+    trucks = cdf.count()
+    sample = cdf.orderBy(F.xxhash64("vin"), "vin").limit(n_landmarks).select("cdf").collect()
+    landmarks = Landmarks.fit(np.atleast_2d([r["cdf"] for r in sample]), width, n_components)
+    blocks = dist.block_count(trucks, block_rows, cdf.sparkSession.sparkContext.defaultParallelism)
+    points = write_table(place_all(cdf, landmarks, axes), f"{run_dir}/0")
+    previous = None
+    for iteration in range(max_iter + 1):
+        moved = write_table(guttman_step(points, width, blocks, trucks, axes), f"{run_dir}/{iteration + 1}")
+        totals = moved.agg(
+            *[F.sum(c).alias(c) for c in SUMS], F.min("min_w1").alias("min_w1"), F.max("max_w1").alias("max_w1")
+        ).first().asDict()
+        stress = totals["sum_residual"] or 0.0
+        if stress == 0 or (previous is not None and previous - stress <= eps * previous):
+            break
+        if iteration < max_iter:
+            previous, points = stress, moved
+    if not totals["pairs"]:
+        totals |= {"min_w1": None, "max_w1": None}
+    return Embedding(points.select("vin", *axes), totals, iteration, trucks)

@@ -1,24 +1,24 @@
-"""Embedding jobs: W1 pair tables to 3-D coordinates, and the challenge factor on them.
+"""Embedding jobs: W1 distances to 3-D coordinates, and the challenge factor on them.
 
 ``embedding_job`` is the batch job behind the weight and gradient embeddings:
-strict reads, outlier exclusion, the stored pair table, distributed SMACOF
-and the stored embedding table, with its figures logged.
+strict reads, outlier exclusion, the embedding over all pairs of trucks, and
+the stored embedding table with its quality.
 ``challenge_factor_job`` regresses fuel use on both embeddings.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulspec.operators import mds
 from haulspec.operators import regression as rg
 from haulspec.operators import spectra as sp
 from haulspec.plans.cf import FUEL, extend_info, hist_group
-from haulspec.plans.spectra import SPECTRUM_TABLES, pairs_from_spectra
+from haulspec.plans.spectra import SPECTRUM_TABLES, store_cdf
 from haulspec.sources.sinks import new_run_dir, write_table
 from haulspec.sources.tables import read_table
 
@@ -30,30 +30,25 @@ COORDS = ["mds1", "mds2", "mds3"]
 @dataclass
 class EmbeddingRun:
     table: DataFrame  # vin, sales_group, mds1..3
-    pairs: DataFrame  # vin_a, vin_b, w1
     embedding: mds.Embedding
-    report: dict = field(default_factory=dict)
 
 
 def embed_spectra(kept: DataFrame, groups: DataFrame, spectrum: str, run: str,
                   **mds_options) -> EmbeddingRun:
-    """Embed the trucks of kept spectrum rows; ``groups`` gives each vin's sales groups."""
-    pairs = pairs_from_spectra(kept, spectrum, f"{run}/distances")
-    points = kept.sparkSession.read.parquet(f"{run}/distances/cdf").select("vin")
-    figures = pairs.agg(
-        F.count(F.lit(1)).alias("pairs"), F.min("w1").alias("min_w1"), F.max("w1").alias("max_w1")
-    ).first().asDict()
-    log.info("%s pair table: %s", spectrum, figures)
-    emb = mds.embed(pairs, points, f"{run}/mds", **mds_options)
+    """Embed the trucks of kept spectrum rows; ``groups`` gives each vin's sales groups.
+
+    Stores the embedding and, as ``quality``, the pairs, their range and the stress.
+    """
+    cdf = store_cdf(kept, spectrum, f"{run}/cdf")
+    emb = mds.embed(cdf, sp.GRIDS[spectrum].step, f"{run}/mds", **mds_options)
     log.info("%s embedding: normalised stress %.5f after %d iterations",
              spectrum, emb.stress_norm, emb.iterations)
+    write_table(embedding_quality(kept.sparkSession, spectrum, emb), f"{run}/quality")
     table = write_table(
         emb.coords.join(groups, "vin").select("vin", "sales_group", *COORDS),
         f"{run}/embedding",
     )
-    report = {**figures, "trucks": emb.trucks, "stress_norm": emb.stress_norm,
-              "stress_raw": emb.stress_raw, "iterations": emb.iterations}
-    return EmbeddingRun(table, pairs, emb, report)
+    return EmbeddingRun(table, emb)
 
 
 def embedding_job(
@@ -77,46 +72,38 @@ def gradient_embedding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_job(spark, data_dir, "gradient").table
 
 
-def embedding_quality(pairs: DataFrame, coords: DataFrame, trucks: int) -> DataFrame:
-    """Stress, Shepard line and full-matrix correlation of embedded vs. given distances."""
-    a = coords.select(F.col("vin").alias("vin_a"), *[F.col(c).alias(f"a_{c}") for c in COORDS])
-    b = coords.select(F.col("vin").alias("vin_b"), *[F.col(c).alias(f"b_{c}") for c in COORDS])
-    e = F.sqrt(sum((F.col(f"a_{c}") - F.col(f"b_{c}")) ** 2 for c in COORDS))
-    de = pairs.join(a, "vin_a").join(b, "vin_b").select(F.col("w1").alias("d"), e.alias("e"))
-    s = de.agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.sum((F.col("e") - F.col("d")) ** 2).alias("stress_raw"),
-        F.sum(F.col("d") ** 2).alias("sdd"),
-        F.sum(F.col("e") ** 2).alias("see"),
-        F.sum(F.col("d") * F.col("e")).alias("sde"),
-        F.sum("d").alias("sd"),
-        F.sum("e").alias("se"),
-        F.regr_slope("e", "d").alias("slope"),
-        F.regr_intercept("e", "d").alias("intercept"),
-        F.regr_r2("e", "d").alias("r2"),
-    )
-    n_full = F.lit(float(trucks)) + 2 * F.col("pairs")
-    cov = n_full * 2 * F.col("sde") - 4 * F.col("sd") * F.col("se")
-    vx = n_full * 2 * F.col("sdd") - 4 * F.col("sd") ** 2
-    vy = n_full * 2 * F.col("see") - 4 * F.col("se") ** 2
-    return s.select(
-        F.col("pairs").cast("bigint"),
-        "stress_raw",
-        F.when(F.col("sdd") > 0, F.sqrt(F.col("stress_raw") / F.col("sdd"))).alias("stress_norm"),
-        "slope", "intercept", "r2",
-        F.when((vx > 0) & (vy > 0), cov / F.sqrt(vx * vy)).alias("corr_full"),
+def embedding_quality(spark: SparkSession, spectrum: str, embedding: mds.Embedding) -> DataFrame:
+    """One row: stress, Shepard line and full-matrix correlation of embedded (e) vs. given (d) distances."""
+    types = ", ".join(f"{c} double" for c in embedding.totals)
+    sums = spark.createDataFrame([tuple(embedding.totals.values())], types)
+    n, d, e = F.col("pairs"), F.col("sum_d"), F.col("sum_e")
+
+    def moments(count: Column, times: int) -> tuple[Column, Column, Column]:
+        """Scaled covariance and variances when each pair counts ``times`` times among ``count`` points."""
+        return tuple(count * times * F.col(f"sum_{xy}") - times**2 * x * y
+                     for xy, x, y in (("de", d, e), ("dd", d, d), ("ee", e, e)))
+
+    cov, var_d, var_e = moments(n, 1)
+    cov_full, var_d_full, var_e_full = moments(2 * n + embedding.trucks, 2)
+    slope = F.when(var_d > 0, cov / var_d)
+    return sums.select(
+        F.lit(spectrum).alias("spectrum"),
+        F.coalesce(n, F.lit(0.0)).cast("bigint").alias("pairs"),
+        F.coalesce("sum_residual", F.lit(0.0)).alias("stress_raw"),
+        F.when(F.col("sum_dd") > 0, F.sqrt(F.col("sum_residual") / F.col("sum_dd"))).alias("stress_norm"),
+        slope.alias("slope"), ((e - slope * d) / n).alias("intercept"),
+        F.when((var_d > 0) & (var_e > 0), cov * cov / (var_d * var_e)).alias("r2"),
+        F.when((var_d_full > 0) & (var_e_full > 0), cov_full / F.sqrt(var_d_full * var_e_full)).alias("corr_full"),
+        "min_w1", "max_w1",
     )
 
 
 def mds_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each 3-D embedding reproduces its W1 distances."""
-    frames = []
-    for s in ("weight", "gradient"):
-        run = embedding_job(spark, data_dir, s)
-        frames.append(
-            embedding_quality(run.pairs, run.embedding.coords, run.embedding.trucks)
-            .select(F.lit(s).alias("spectrum"), "*")
-        )
+    frames = [
+        embedding_quality(spark, s, embedding_job(spark, data_dir, s).embedding).drop("min_w1", "max_w1")
+        for s in ("weight", "gradient")
+    ]
     return frames[0].unionByName(frames[1])
 
 

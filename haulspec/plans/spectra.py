@@ -116,25 +116,25 @@ def spectrum_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
-def pairs_from_spectra(kept: DataFrame, spectrum: str, run: str,
-                       block_rows: int = 2000) -> DataFrame:
-    """Store the CDFs (``run/cdf``) and W1 pair table (``run/pairs``) of kept spectrum rows."""
-    spark = kept.sparkSession
+def store_cdf(kept: DataFrame, spectrum: str, path: str) -> DataFrame:
+    """Store ``(vin, cdf)`` of kept spectrum rows, which work over all pairs reads again and again."""
+    vectors = sp.probability_vectors(sp.parsed_rows(kept), sp.GRIDS[spectrum])
+    return write_table(sp.cdf_vectors(vectors), path)
+
+
+def wasserstein_pairs(cdf: DataFrame, spectrum: str, block_rows: int = 2000) -> DataFrame:
+    """W1 distance of every pair of trucks of a stored CDF table."""
     grid = sp.GRIDS[spectrum]
-    vectors = sp.probability_vectors(sp.parsed_rows(kept), grid)
-    cdf = write_table(sp.cdf_vectors(vectors), f"{run}/cdf")
-    blocks = dist.block_count(
-        cdf.count(), block_rows, spark.sparkContext.defaultParallelism
-    )
-    pairs = dist.wasserstein_pairs(cdf, grid.size, grid.step, blocks)
-    return write_table(pairs, f"{run}/pairs")
+    blocks = dist.block_count(cdf.count(), block_rows, cdf.sparkSession.sparkContext.defaultParallelism)
+    return dist.wasserstein_pairs(cdf, grid.size, grid.step, blocks)
 
 
 def build_pairs(spark: SparkSession, data_dir: str, spectrum: str,
                 out_dir: str | None = None, block_rows: int = 2000) -> DataFrame:
     """Compute and store the W1 pair table of one spectrum; return the stored table."""
     run = out_dir or new_run_dir(spark, f"{spectrum}_wasserstein_pairs")
-    return pairs_from_spectra(kept_spectrum(spark, data_dir, spectrum), spectrum, run, block_rows)
+    cdf = store_cdf(kept_spectrum(spark, data_dir, spectrum), spectrum, f"{run}/cdf")
+    return write_table(wasserstein_pairs(cdf, spectrum, block_rows), f"{run}/pairs")
 
 
 def weight_wasserstein_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,20 +148,23 @@ def gradient_wasserstein_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, range and zero distances of both pair tables."""
+    """Size, range and zero distances of both pair tables, which are summed up without being stored."""
+    run = new_run_dir(spark, "distance_audit")
     frames = []
     for s in ("weight", "gradient"):
-        pairs = build_pairs(spark, data_dir, s)
-        trucks = probability_vectors(spark, data_dir, s).select("vin")
+        cdf = store_cdf(kept_spectrum(spark, data_dir, s), s, f"{run}/{s}")
         frames.append(
-            dist.distance_summary(pairs, trucks).select(F.lit(s).alias("spectrum"), "*")
+            dist.distance_summary(wasserstein_pairs(cdf, s), cdf).select(F.lit(s).alias("spectrum"), "*")
         )
     return frames[0].unionByName(frames[1])
 
 
-def similar_trucks_topk(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def similar_trucks_topk(spark: SparkSession, data_dir: str, k: int = 5, block_rows: int = 2000) -> DataFrame:
     """The five trucks closest to each truck in payload-mass distribution."""
-    return dist.nearest_neighbours(build_pairs(spark, data_dir, "weight"), k)
+    run = new_run_dir(spark, "similar_trucks")
+    cdf = store_cdf(kept_spectrum(spark, data_dir, "weight"), "weight", f"{run}/cdf")
+    blocks = dist.block_count(cdf.count(), block_rows, spark.sparkContext.defaultParallelism)
+    return dist.nearest_neighbours(cdf, sp.WEIGHT_GRID.step, blocks, k)
 
 
 def spectra_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,28 +5,46 @@ import numpy as np
 import pytest
 
 from haulspec.operators import mds
+from haulspec.plans import embedding
 
 
-def _pairs(spark, pts):
-    vins = [f"p{i:03d}" for i in range(len(pts))]
-    rows = [(vins[i], vins[j], float(np.linalg.norm(pts[i] - pts[j])))
-            for i, j in itertools.combinations(range(len(pts)), 2)]
-    return (spark.createDataFrame(rows, "vin_a string, vin_b string, w1 double"),
-            spark.createDataFrame([(v,) for v in vins], "vin string"), vins)
+def _cdf_table(spark, cdf):
+    rows = [(f"t{i:03d}", [float(x) for x in c]) for i, c in enumerate(cdf)]
+    return spark.createDataFrame(rows, "vin string, cdf array<double>")
 
 
-@pytest.mark.parametrize("landmarks", [8, 200])
-def test_embedding_recovers_euclidean_distances(spark, landmarks):
-    rng = np.random.RandomState(5)
-    pts = rng.normal(size=(40, 3)) * [5.0, 2.0, 1.0]
-    pairs, points, vins = _pairs(spark, pts)
-    emb = mds.embed(pairs, points, tempfile.mkdtemp(prefix="mds-"), n_landmarks=landmarks)
-    assert emb.trucks == 40 and emb.pairs == 780
-    assert emb.stress_norm < 1e-3
-    coords = {r["vin"]: np.array([r["mds1"], r["mds2"], r["mds3"]]) for r in emb.coords.collect()}
-    for i, j in [(0, 1), (5, 30), (12, 39)]:
-        e = np.linalg.norm(coords[vins[i]] - coords[vins[j]])
-        assert e == pytest.approx(np.linalg.norm(pts[i] - pts[j]), rel=1e-2)
+def _random_cdfs(n, bins, seed):
+    return np.cumsum(np.random.RandomState(seed).dirichlet(np.ones(bins), size=n), axis=1)
+
+
+@pytest.mark.parametrize(("landmarks", "block_rows"), [(12, 10), (400, 2000)])
+def test_totals_and_stress_match_all_pairs(spark, landmarks, block_rows):
+    cdf = _random_cdfs(45, 5, 3)
+    cdf[8] = cdf[2]
+    emb = mds.embed(_cdf_table(spark, cdf), 2.0, tempfile.mkdtemp(prefix="mds-"),
+                    n_landmarks=landmarks, block_rows=block_rows)
+    x = np.array([r[1:] for r in emb.coords.orderBy("vin").collect()])
+    d, e = np.array([(2.0 * np.abs(cdf[i] - cdf[j]).sum(), np.linalg.norm(x[i] - x[j]))
+                     for i, j in itertools.combinations(range(45), 2)]).T
+    assert (emb.trucks, emb.pairs) == (45, 990)
+    expected = {"sum_d": d.sum(), "sum_e": e.sum(), "sum_dd": d @ d, "sum_ee": e @ e, "sum_de": d @ e,
+                "sum_residual": ((e - d) ** 2).sum(), "min_w1": d.min(), "max_w1": d.max()}
+    assert {k: emb.totals[k] for k in expected} == pytest.approx(expected)
+    quality = embedding.embedding_quality(spark, "weight", emb).first()
+    slope, intercept = np.polyfit(d, e, 1)
+    assert quality["stress_norm"] == pytest.approx(np.sqrt(((e - d) ** 2).sum() / (d @ d)))
+    assert (quality["slope"], quality["intercept"]) == pytest.approx((slope, intercept))
+    assert quality["r2"] == pytest.approx(np.corrcoef(d, e)[0, 1] ** 2)
+    full = np.corrcoef(np.r_[d, d, np.zeros(45)], np.r_[e, e, np.zeros(45)])[0, 1]
+    assert quality["corr_full"] == pytest.approx(full)
+
+
+def test_refinement_lowers_the_stress_of_few_landmarks(spark):
+    table = _cdf_table(spark, _random_cdfs(60, 8, 5))
+    start, refined = (mds.embed(table, 1.0, tempfile.mkdtemp(prefix="mds-"), n_landmarks=6, max_iter=m, eps=1e-3)
+                      for m in (0, 25))
+    assert start.iterations == 0
+    assert refined.stress_norm < 0.9 * start.stress_norm
 
 
 def test_smacof_dense_never_raises_stress():
@@ -45,9 +63,20 @@ def test_smacof_dense_never_raises_stress():
         last = s
 
 
-def test_single_and_two_points(spark):
-    pairs, points, _ = _pairs(spark, np.array([[0.0, 0, 0], [3.0, 4, 0]]))
-    emb = mds.embed(pairs, points, tempfile.mkdtemp(prefix="mds-"))
-    c = [r for r in emb.coords.orderBy("vin").collect()]
-    e = np.linalg.norm(np.array(c[0][1:]) - np.array(c[1][1:]))
-    assert e == pytest.approx(5.0, rel=1e-6)
+@pytest.mark.parametrize("trucks", [0, 1, 2])
+def test_few_trucks(spark, trucks):
+    table = _cdf_table(spark, [[0.0, 1.0, 1.0], [0.0, 0.0, 1.0]][:trucks])
+    emb = mds.embed(table, 5.0, tempfile.mkdtemp(prefix="mds-"))
+    x = [np.array(r[1:]) for r in emb.coords.collect()]
+    assert len(x) == trucks and all(np.isfinite(p).all() for p in x)
+    assert emb.pairs == trucks // 2
+    assert embedding.embedding_quality(spark, "weight", emb).first()["pairs"] == trucks // 2
+    if trucks == 2:
+        assert np.linalg.norm(x[0] - x[1]) == pytest.approx(5.0, rel=1e-6)
+
+
+@pytest.mark.parametrize("spectrum", ["weight", "gradient"])
+def test_fleet_embedding_keeps_the_distances(spark, sf01, spectrum):
+    run = embedding.embedding_job(spark, sf01, spectrum)
+    assert run.embedding.stress_norm <= 0.05
+    assert run.table.count() == run.table.select("vin", "sales_group").distinct().count()

@@ -113,17 +113,19 @@ def test_pair_plan_has_no_cartesian_product(spark):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_nearest_neighbours_brute_force(spark):
+@pytest.mark.parametrize("blocks", [1, 2, 5])
+def test_nearest_neighbours_brute_force(spark, blocks):
     n, k = 12, 6
     _, cdf = _random_cdfs(n, k, 3)
+    cdf[7] = cdf[9] = cdf[3]  # equally far from all others
     vins = [f"t{i:02d}" for i in range(n)]
     df = spark.createDataFrame([(v, [float(x) for x in c]) for v, c in zip(vins, cdf)],
                                "vin string, cdf array<double>")
-    pairs = dist.wasserstein_pairs(df, k, 1.0, 2)
     got = {(r["vin"], r["rank"]): (r["neighbour"], r["w1"])
-           for r in dist.nearest_neighbours(pairs, 5).collect()}
+           for r in dist.nearest_neighbours(df, 1.0, blocks, 5).collect()}
+    assert len(got) == n * 5
     for i in range(n):
-        d = sorted((np.abs(cdf[i] - cdf[j]).sum(), vins[j]) for j in range(n) if j != i)
+        d = sorted((sum(abs(x - y) for x, y in zip(cdf[i], cdf[j])), vins[j]) for j in range(n) if j != i)
         for rank, (w, v) in enumerate(d[:5], start=1):
             assert got[(vins[i], rank)][0] == v
             assert got[(vins[i], rank)][1] == pytest.approx(w, rel=1e-12, abs=1e-15)
