@@ -2,11 +2,12 @@
 
 ``kpi_ready`` turns cleaned engine spectra into per-truck mileage fractions
 on a dense speed x torque grid and attaches the routed engine map's fuel
-consumption.  Densifying and normalising happen inside one ``groupBy`` per
-truck: the truck's cells (bounded by the grid size, about a thousand) are
-gathered into a map, the full torque axis is generated with ``sequence``
-and looked up in the map, and the truck total is summed from the same map,
-so neither a vins x grid join nor a window over the truck is needed.
+consumption.  The cells of one truck and speed become a map by torque (at most
+47 entries) that the full torque axis is looked up in once, so densifying needs
+neither a vins x grid join nor a window over the truck.
+
+Fuel maps are broadcast after they are cut to the two routed maps and the
+operating window, which bounds them at 2 x 23 x 47 cells.
 """
 
 from __future__ import annotations
@@ -44,54 +45,57 @@ def window_mileage(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def kpi_ready(cleaned: DataFrame, grid: DataFrame) -> DataFrame:
-    """``(vin, sales_group, engine_map, x1_quantized, x2_quantized, count, fraction_mileage, sfc)``.
+def dense_mileage(cleaned: DataFrame) -> DataFrame:
+    """``(vin, sales_group, total_km, x1_quantized, x2_quantized, count)`` on the full torque axis.
 
     Exact repeated rows count once, a null count is 0, rows of one cell are
     summed.  Every speed cell a truck used gets the full torque axis
     250..T (T the largest torque left in the fleet), zero-filled.
-    ``grid`` is the gridded fuel map; it is bounded by the engine's physical
-    range (a few thousand cells per map), so it is broadcast.
     """
     rows = window_mileage(cleaned)
     top = rows.agg(F.max("x2_quantized")).scalar()
-    cells = (
+    speeds = (
         rows.distinct()
         .groupBy("vin", "sales_group", "x1_quantized", "x2_quantized")
         .agg(F.sum(F.coalesce("count", F.lit(0.0))).alias("km"))
+        .groupBy("vin", "sales_group", "x1_quantized")
+        .agg(F.map_from_entries(F.collect_list(F.struct("x2_quantized", "km"))).alias("by_torque"),
+             F.sum("km").alias("speed_km"))
     )
-    per_truck = cells.groupBy("vin", "sales_group").agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(F.struct("x1_quantized", "x2_quantized"), "km"))
-        ).alias("cells")
+    trucks = speeds.groupBy("vin", "sales_group").agg(
+        F.sum("speed_km").alias("total_km"),
+        F.collect_list(F.struct("x1_quantized", "by_torque")).alias("speeds"),
+    ).select("vin", "sales_group", "total_km", top.alias("top"), F.explode("speeds").alias("speed"))
+    axis = F.sequence(F.lit(TORQUE_MIN), F.col("top"), F.lit(TORQUE_STEP))
+    cells = F.transform(axis, lambda torque: F.struct(
+        torque.alias("x2_quantized"),
+        F.coalesce(F.element_at("speed.by_torque", torque), F.lit(0.0)).alias("count"),
+    ))
+    return trucks.select(
+        "vin", "sales_group", "total_km", F.col("speed.x1_quantized").alias("x1_quantized"), F.inline(cells)
     )
-    per_truck = per_truck.select(
-        "vin", "sales_group", "cells", top.alias("_top"),
-        F.aggregate(F.map_values("cells"), F.lit(0.0), lambda a, x: a + x).alias("_total"),
-        F.array_distinct(F.transform(F.map_keys("cells"), lambda k: k["x1_quantized"])).alias("_x1"),
-    )
-    dense = per_truck.select(
-        "vin", "sales_group", "cells", "_total", "_top",
-        F.explode("_x1").alias("x1_quantized"),
-    ).select(
-        "vin", "sales_group", "cells", "_total", "x1_quantized",
-        F.explode(F.sequence(F.lit(TORQUE_MIN), F.col("_top"), F.lit(TORQUE_STEP))).alias("x2_quantized"),
-    )
-    count = F.coalesce(
-        F.element_at("cells", F.struct(F.col("x1_quantized"), F.col("x2_quantized"))), F.lit(0.0)
-    )
-    dense = dense.select(
-        "vin", "sales_group", route_map(F.col("sales_group")).alias("engine_map"),
-        "x1_quantized", "x2_quantized", count.alias("count"),
-        F.when(F.col("_total") > 0, count / F.col("_total")).otherwise(F.lit(0.0))
-        .alias("fraction_mileage"),
+
+
+def routed_cells(fuel_map: DataFrame, value: str) -> DataFrame:
+    """``value`` of the fuel-map cells that trucks can meet, few enough to broadcast."""
+    rpm, torque = F.col("rpm_bin"), F.col("torque_bin")
+    return F.broadcast(
+        fuel_map.where(F.col("engine_map").isin(HP_MAP, TCO_MAP) & in_map_window(rpm, torque) & in_window(rpm, torque))
+        .select("engine_map", rpm.alias("x1_quantized"), torque.alias("x2_quantized"), value)
     )
-    sfc = grid.where(in_map_window(F.col("rpm_bin"), F.col("torque_bin"))).select(
-        "engine_map", F.col("rpm_bin").alias("x1_quantized"),
-        F.col("torque_bin").alias("x2_quantized"), "sfc",
+
+
+def kpi_ready(cleaned: DataFrame, grid: DataFrame) -> DataFrame:
+    """``(vin, sales_group, engine_map, x1_quantized, x2_quantized, count, fraction_mileage, sfc)``.
+
+    The rows of ``dense_mileage`` as shares of the truck's total, with the fuel
+    consumption of the gridded fuel map ``grid``.
+    """
+    dense = dense_mileage(cleaned).withColumn("engine_map", route_map(F.col("sales_group"))).withColumn(
+        "fraction_mileage", F.when(F.col("total_km") > 0, F.col("count") / F.col("total_km")).otherwise(F.lit(0.0))
     )
     return dense.join(
-        F.broadcast(sfc), ["engine_map", "x1_quantized", "x2_quantized"], "left"
+        routed_cells(grid, "sfc"), ["engine_map", "x1_quantized", "x2_quantized"], "left"
     ).select(
         "vin", "sales_group", "engine_map", "x1_quantized", "x2_quantized",
         "count", "fraction_mileage", "sfc",
@@ -107,32 +111,23 @@ def fraction_check(ready: DataFrame, tol: float = 1e-8) -> DataFrame:
     ).withColumn("ok", F.abs(F.col("fraction_sum") - 1.0) <= tol)
 
 
-def driven(ready: DataFrame) -> DataFrame:
-    """KPI-ready rows of trucks whose window mileage is above 0."""
-    totals = ready.groupBy("vin").agg(F.sum("count").alias("_t")).where(F.col("_t") > 0)
-    return ready.join(totals.select("vin"), "vin", "left_semi")
-
-
 def penalised(ready: DataFrame, penalty: DataFrame) -> DataFrame:
-    """KPI rows of driven trucks with the cell's normalised penalty (null when none)."""
-    pen = penalty.select(
-        "engine_map", F.col("rpm_bin").alias("x1_quantized"),
-        F.col("torque_bin").alias("x2_quantized"), "norm_penalty",
-    )
-    return driven(ready).join(
-        F.broadcast(pen), ["engine_map", "x1_quantized", "x2_quantized"], "left"
+    """KPI rows with the cell's normalised penalty (null when none)."""
+    return ready.join(
+        routed_cells(penalty, "norm_penalty"), ["engine_map", "x1_quantized", "x2_quantized"], "left"
     )
 
 
 def lemp(ready: DataFrame, penalty: DataFrame) -> DataFrame:
-    """Per truck: penalty-weighted mileage share, uncovered share, fleet min-max LEMP."""
+    """Per truck with mileage: penalty-weighted mileage share, uncovered share, fleet min-max LEMP."""
     raw = penalised(ready, penalty).groupBy("vin", "sales_group", "engine_map").agg(
         F.sum(F.when(F.col("norm_penalty").isNotNull(),
                      F.col("fraction_mileage") * F.col("norm_penalty"))
               ).alias("lemp_raw"),
         F.sum(F.when(F.col("norm_penalty").isNull(), F.col("fraction_mileage"))
               .otherwise(F.lit(0.0))).alias("uncovered"),
-    ).withColumn("lemp_raw", F.coalesce("lemp_raw", F.lit(0.0)))
+        F.sum("count").alias("_km"),
+    ).where(F.col("_km") > 0).withColumn("lemp_raw", F.coalesce("lemp_raw", F.lit(0.0)))
     s = fleet_scalar(raw.agg(F.min("lemp_raw").alias("lo"), F.max("lemp_raw").alias("hi")))
     return raw.select(
         "vin", "sales_group", "engine_map", "lemp_raw", "uncovered",

@@ -120,12 +120,12 @@ def vin_heatmap(spark: SparkSession, data_dir: str, vin: str = HEATMAP_VIN) -> D
 
 def group_mileage_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean mileage share per engine cell for each sales group."""
-    ready = lp.driven(kpi_ready(spark, data_dir))
-    group_trucks = ready.groupBy("sales_group").agg(F.count_distinct("vin").alias("_n"))
-    return ready.groupBy("sales_group", "x1_quantized", "x2_quantized").agg(
+    driven = lp.dense_mileage(cleaned_engine_spectra(spark, data_dir)).where(F.col("total_km") > 0)
+    group_trucks = driven.groupBy("sales_group").agg(F.count_distinct("vin").alias("_n"))
+    return driven.groupBy("sales_group", "x1_quantized", "x2_quantized").agg(
         F.count_distinct("vin").alias("trucks"),
-        F.sum("fraction_mileage").alias("_s"),
-    ).join(F.broadcast(group_trucks), "sales_group").select(
+        F.sum(F.col("count") / F.col("total_km")).alias("_s"),
+    ).join(group_trucks, "sales_group").select(
         "sales_group", "x1_quantized", "x2_quantized", "trucks",
         (F.col("_s") / F.col("_n")).alias("mean_fraction"),
     )
