@@ -203,7 +203,8 @@ def features_long(standin: DataFrame) -> DataFrame:
     return standin.selectExpr("vin", f"stack(6, {pairs}) AS (feature, value)")
 
 
-def _classes(long: DataFrame, bounds: DataFrame) -> DataFrame:
+def classes(long: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``(vin, feature, class)`` from the class bounds of each feature, a handful of rows."""
     return long.join(F.broadcast(bounds), "feature").select(
         "vin", "feature",
         class_of(F.col("value"), [F.col(f"q{p}") for p in PERCENTS]).alias("class"),
@@ -213,12 +214,14 @@ def _classes(long: DataFrame, bounds: DataFrame) -> DataFrame:
 def quantile_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class 1..5 per truck and feature from approximate quintile bounds."""
     long = features_long(embedding_standin(spark, data_dir))
-    return _classes(long, approx_quantiles(long, "feature", "value", PERCENTS))
+    return classes(long, approx_quantiles(long, "feature", "value", PERCENTS))
 
 
 def exact_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    long = features_long(embedding_standin(spark, data_dir))
-    return _classes(long, exact_quantiles(long, "feature", "value", PERCENTS))
+    # Stored once: the exact bounds read the features several times.
+    stored = write_table(embedding_standin(spark, data_dir), new_run_dir(spark, "embedding_standin"))
+    long = features_long(stored)
+    return classes(long, exact_quantiles(long, "feature", "value", PERCENTS))
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,15 +242,18 @@ def bin_fractions(spectrum: DataFrame) -> DataFrame:
     )
 
 
+def mean_fractions(classes: DataFrame, spectrum: DataFrame) -> DataFrame:
+    """Per feature, class and bin: mean share over the trucks that have the bin, and their number."""
+    return classes.join(bin_fractions(spectrum), "vin").groupBy("feature", "class", "bin_lo").agg(
+        F.avg("fraction").alias("mean_fraction"), F.count_distinct("vin").alias("trucks")
+    )
+
+
 def class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean normalised spectrum of the trucks of each exact quintile class."""
-    classes = exact_classes(spark, data_dir)
-    frames = []
-    for s, feats in (("weight", ["w1", "w2", "w3"]), ("gradient", ["g1", "g2", "g3"])):
-        fractions = bin_fractions(kept_spectrum(spark, data_dir, s))
-        frames.append(classes.where(F.col("feature").isin(feats)).join(fractions, "vin"))
-    return (
-        frames[0].unionByName(frames[1])
-        .groupBy("feature", "class", "bin_lo")
-        .agg(F.avg("fraction").alias("mean_fraction"), F.count_distinct("vin").alias("trucks"))
-    )
+    found = write_table(exact_classes(spark, data_dir), new_run_dir(spark, "exact_classes"))
+    frames = [
+        mean_fractions(found.where(F.col("feature").isin(features)), kept_spectrum(spark, data_dir, s))
+        for s, features in (("weight", ["w1", "w2", "w3"]), ("gradient", ["g1", "g2", "g3"]))
+    ]
+    return frames[0].unionByName(frames[1])
