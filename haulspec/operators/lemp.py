@@ -118,21 +118,25 @@ def penalised(ready: DataFrame, penalty: DataFrame) -> DataFrame:
     )
 
 
-def lemp(ready: DataFrame, penalty: DataFrame) -> DataFrame:
-    """Per truck with mileage: penalty-weighted mileage share, uncovered share, fleet min-max LEMP."""
-    raw = penalised(ready, penalty).groupBy("vin", "sales_group", "engine_map").agg(
-        F.sum(F.when(F.col("norm_penalty").isNotNull(),
-                     F.col("fraction_mileage") * F.col("norm_penalty"))
-              ).alias("lemp_raw"),
-        F.sum(F.when(F.col("norm_penalty").isNull(), F.col("fraction_mileage"))
-              .otherwise(F.lit(0.0))).alias("uncovered"),
+def lemp_raw(ready: DataFrame, penalty: DataFrame) -> DataFrame:
+    """Per truck with mileage: penalty-weighted mileage share and uncovered share."""
+    weighted = F.col("fraction_mileage") * F.col("norm_penalty")
+    return penalised(ready, penalty).groupBy("vin", "sales_group", "engine_map").agg(
+        F.coalesce(F.sum(weighted), F.lit(0.0)).alias("lemp_raw"),
+        F.sum(F.when(F.col("norm_penalty").isNull(), F.col("fraction_mileage")).otherwise(F.lit(0.0)))
+        .alias("uncovered"),
         F.sum("count").alias("_km"),
-    ).where(F.col("_km") > 0).withColumn("lemp_raw", F.coalesce("lemp_raw", F.lit(0.0)))
+    ).where(F.col("_km") > 0).drop("_km")
+
+
+def lemp(raw: DataFrame) -> DataFrame:
+    """Add the fleet min-max ``lemp`` to stored raw scores.
+
+    The range and the scores must come from the same stored values: sums that
+    are computed twice may differ by rounding and leave [0, 1].
+    """
     s = fleet_scalar(raw.agg(F.min("lemp_raw").alias("lo"), F.max("lemp_raw").alias("hi")))
-    return raw.select(
-        "vin", "sales_group", "engine_map", "lemp_raw", "uncovered",
-        min_max_scaled(F.col("lemp_raw"), s["lo"], s["hi"]).alias("lemp"),
-    )
+    return raw.withColumn("lemp", min_max_scaled(F.col("lemp_raw"), s["lo"], s["hi"]))
 
 
 def top_cells(ready: DataFrame, penalty: DataFrame, k: int = 3) -> DataFrame:

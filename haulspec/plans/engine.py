@@ -184,7 +184,8 @@ def engine_spectra_time_mileage(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def lemp_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lp.lemp(kpi_ready(spark, data_dir), penalty(spark, data_dir))
+    raw = lp.lemp_raw(kpi_ready(spark, data_dir), penalty(spark, data_dir))
+    return lp.lemp(write_table(raw, new_run_dir(spark, "lemp_raw")))
 
 
 def lemp_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -192,7 +193,7 @@ def lemp_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     run = out_dir or new_run_dir(spark, "lemp")
     pen = write_table(penalty(spark, data_dir), f"{run}/penalty_map", partition_by=["engine_map"])
     ready = write_table(kpi_ready(spark, data_dir), f"{run}/kpi_ready_spectra")
-    scores = write_table(lp.lemp(ready, pen), f"{run}/lemp")
+    scores = write_table(lp.lemp(write_table(lp.lemp_raw(ready, pen), f"{run}/lemp_raw")), f"{run}/lemp")
     bad = scores.where(~F.col("lemp").between(0.0, 1.0)).count()
     if bad:
         raise ValueError(f"{bad} trucks have LEMP outside [0, 1]")

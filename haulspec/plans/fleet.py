@@ -3,7 +3,7 @@
 1. spectra from telemetry (copies once, faulty samples quarantined);
 2. powertrain enrichment of the fleet table;
 3. weight and gradient spectra in the fleet layout, outliers removed,
-   W1 pair tables and 3-D embeddings;
+   3-D embeddings of their W1 distances;
 4. challenge factor from both embeddings regressed on fuel use;
 5. engine spectra cleaned against the fleet table, gridded fuel maps,
    KPI-ready mileage fractions, penalty maps and LEMP.
@@ -53,7 +53,8 @@ def fleet_kpi_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ready = write_table(lp.kpi_ready(engine, grid), f"{run}/kpi_ready_spectra")
     penalty = write_table(fm.penalty_map(fm.power_levels(fm.trimmed_map(grid))),
                           f"{run}/penalty_map")
-    scores = write_table(lp.lemp(ready, penalty), f"{run}/lemp")
+    raw = write_table(lp.lemp_raw(ready, penalty), f"{run}/lemp_raw")
+    scores = write_table(lp.lemp(raw), f"{run}/lemp")
 
     both = cf.select("vin", "cf", "fit_r2").join(
         scores.select("vin", "engine_map", "lemp_raw", "uncovered", "lemp"), "vin", "full"

@@ -96,7 +96,7 @@ def test_kpi_ready_densify_and_fractions(spark):
     pen = spark.createDataFrame(
         [("DX13_TCO_R2", 900, 250, 0.5), ("DX13_TCO_R2", 900, 350, 1.0)],
         "engine_map string, rpm_bin int, torque_bin int, norm_penalty double")
-    scores = {r["vin"]: r for r in lp.lemp(ready, pen).collect()}
+    scores = {r["vin"]: r for r in lp.lemp(lp.lemp_raw(ready, pen)).collect()}
     assert set(scores) == {"a"}
     assert scores["a"]["lemp_raw"] == pytest.approx(0.375 * 0.5 + 0.625 * 1.0)
     assert scores["a"]["uncovered"] == pytest.approx(0.0)
