@@ -78,18 +78,20 @@ def _cut(text: Column, pattern: str, body: Callable[[Column, Column], Column]) -
     )
 
 
-def _sums_before(lengths: Column) -> Column:
-    """For each number of a non-empty array the sum of those before it, in two levels."""
+def _before(lengths: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each number of a non-empty array those before it, joined from 0 on, in two levels."""
     block = 256
 
     def add(part: Column) -> Column:
-        return F.aggregate(part, F.lit(0).cast("bigint"), lambda a, x: a + x)
+        return F.aggregate(part, F.lit(0).cast("bigint"), join)
 
     def over(sums: Column) -> Column:
         return F.transform(
             F.sequence(F.lit(0), F.size(lengths) - 1),
-            lambda i: sums[F.floor(i / block).cast("int")]
-            + add(F.slice(lengths, (F.floor(i / block) * block + 1).cast("int"), i % block)),
+            lambda i: join(
+                sums[F.floor(i / block).cast("int")],
+                add(F.slice(lengths, (F.floor(i / block) * block + 1).cast("int"), i % block)),
+            ),
         )
 
     blocks = F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / block).cast("int"))
@@ -99,6 +101,11 @@ def _sums_before(lengths: Column) -> Column:
     )
 
 
+def _sums_before(lengths: Column) -> Column:
+    """For each number of a non-empty array the sum of those before it."""
+    return _before(lengths, lambda a, x: a + x)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Array of (start, end, body, before, after) for the matches of a pattern."""
 
@@ -228,10 +235,54 @@ def _certain_spans(text: Column, kind: str) -> Column:
     return F.when(_may_hold(text, kind), spans.cast(SPANS)).otherwise(F.array().cast(SPANS))
 
 
+def _all_certain(text: Column) -> Column:
+    """The certain spans of all kinds, by start."""
+    return F.array_sort(F.concat(*[_certain_spans(text, kind) for kind in KINDS])).cast(SPANS)
+
+
+def _covered(text: Column) -> Column:
+    """The text with its certain spans replaced by marks.
+
+    Spans that overlap become one, of the kind that starts first.
+    """
+    piece = 256
+    marks = F.array(*[F.lit(chr(FIRST_MARK + i)) for i in range(len(KINDS))])
+    length = F.length(text).cast("bigint")
+    end = F.struct(length.alias("start"), F.lit(0).alias("kind"), length.alias("end"))
+
+    def cover(spans: Column, pieces: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            # Cut from the few pieces around it, so that many spans in a long text take linear time.
+            first = F.floor(start / piece)
+            near = F.slice(pieces, (first + 1).cast("int"), (F.floor(end / piece) - first + 1).cast("int"))
+            return F.substring(F.array_join(near, ""), (start - first * piece + 1).cast("int"), (end - start).cast("int"))
+
+        reached = _before(F.transform(spans, lambda s: s["end"]), lambda a, x: F.greatest(a, x))
+        # ``reached`` is where the spans before this one end; a span that starts earlier belongs to them.
+        firsts = F.filter(
+            F.zip_with(spans, reached, lambda s, r: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), r.alias("reached"))),
+            lambda s: s["start"] >= s["reached"],
+        )
+        return _let(firsts, lambda found: F.array_join(F.transform(found, lambda s, i: F.concat(
+            F.when(i == 0, "").otherwise(_let(F.get(found, i - 1), lambda last: F.repeat(
+                F.element_at(marks, last["kind"] + 1), (s["reached"] - last["start"]).cast("int")
+            ))),
+            part(s["reached"], s["start"]),
+        )), ""))
+
+    return _let(_all_certain(text), lambda spans: F.when(F.size(spans) == 0, text).otherwise(_let(
+        F.struct(
+            F.concat(spans, F.array(end).cast(SPANS)).alias("spans"),
+            F.regexp_extract_all(text, F.lit(f"(?s).{{1,{piece}}}"), F.lit(0)).alias("pieces"),
+        ),
+        lambda both: cover(both["spans"], both["pieces"]),
+    )))
+
+
 def find_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, certain, candidates)`` for every row of ``docs`` (doc_id, text)."""
     text = F.col("text")
-    certain = F.array_sort(F.concat(*[_certain_spans(text, kind) for kind in KINDS])).cast(SPANS)
+    certain = _all_certain(text)
     candidates = F.transform(_matches(_marked(text), CANDIDATE), lambda s: F.struct(
         s["start"].alias("start"), _kind_of(s["body"]).alias("kind"), s["end"].alias("end"),
         _votes(s["body"], s["before"], s["after"]).alias("votes"),
@@ -329,7 +380,8 @@ def redact(docs: DataFrame, run_dir: str) -> DataFrame:
 
         return F.concat(F.array_join(F.transform(matches, one), ""), F.element_at(gaps, -1))
 
-    text = _cut(_marked(F.col("text")), CANDIDATE, mark)
+    # Marking kind by kind again finds what only a neighbouring span had hidden.
+    text = _let(_covered(F.col("text")), lambda covered: _cut(_marked(covered), CANDIDATE, mark))
     for number, kind in enumerate(KINDS):
         text = F.regexp_replace(text, f"{chr(FIRST_MARK + number)}+", f"[{kind.upper()}]")
     return docs.withColumn("text", F.when(F.col("text").rlike(WORTH_A_LOOK), text).otherwise(F.col("text")))

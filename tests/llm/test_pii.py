@@ -71,3 +71,17 @@ def test_redacts_and_adds_what_strict_patterns_miss(spark):
     assert texts[200] is None and texts[201] == "" and texts[202] == "plain words"
     assert sum(texts[100 + i] == rows[40 + i][1] for i in range(40)) >= 35
     assert redact(docs.limit(0), new_run_dir(spark, "t")).count() == 0
+
+
+def test_redacts_overlapping_spans_whole(spark):
+    # Personal data made up for the test.
+    cases = {
+        "call +33.1.42.68.53.00 now": "call [PHONE] now",
+        "+45.12.34.56.78": "[PHONE]",
+        "pay 4111 1111 1111 1111@example.com 😀": "pay [CARD] 😀",
+        "a-4111111111111111-b@example.com, 10.0.0.1": "[EMAIL], [IP]",
+        "é😀 +33.1.42.68.53.00, " * 2000: "é😀 [PHONE], " * 2000,
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in redact(docs, new_run_dir(spark, "t")).collect()}
+    assert [found[i] for i in range(len(cases))] == list(cases.values())
