@@ -7,10 +7,13 @@ in relative entropy tilt exponentially with the document's length:
 The tilts solve a convex dual, one unknown per source, by Newton steps that
 each sum over all documents of all sources at once, grouped by length.
 
-Rates become whole copies by error diffusion: documents are dealt into small
-buckets, taken longest first, and each rounding error is carried to the next,
-shorter document, so a source misses its target by about one short document
-per bucket.
+Rates become whole copies in three passes.  Texts that are long against a
+bucket of documents go first: along each source, longest first, their copies
+follow the running sum of their rates.  The other documents of the source then
+get new rates for the words that are left to take, so a very long text moves
+all of them a little.  They are dealt into small buckets, taken longest first,
+and each rounding error is carried to the next, shorter document.  What the
+buckets have left over is carried into one last bucket per source.
 
 Defined results: null and wordless texts have size 0 and take no words; a null
 source is a source of its own, ordered last; rows that repeat a doc_id are
@@ -31,6 +34,8 @@ MAX_COPIES = 2
 LENGTH_TILT = 0.25
 #: Documents rounded together.
 BUCKET_DOCS = 256
+#: A text is long if it has more than this part of the words of an average bucket.
+LONG_PART = 1 / 16
 MAX_STEPS = 50
 TOLERANCE = 1e-4
 
@@ -86,7 +91,7 @@ def _solve_tilts(sizes: DataFrame, targets: DataFrame, run_dir: str) -> DataFram
         targets.select(
             "source", "target", (F.col("source_size") / F.col("docs")).alias("scale"),
             F.when(F.col("target") >= F.col("source_size") * float(MAX_COPIES), float("inf"))
-            .otherwise(0.0).alias("tilt"),
+            .when(F.col("target") <= 0, float("-inf")).otherwise(0.0).alias("tilt"),
         ),
         f"{run_dir}/tilts-0",
     )
@@ -115,13 +120,36 @@ def _solve_tilts(sizes: DataFrame, targets: DataFrame, run_dir: str) -> DataFram
     return state.select("source", "tilt", "scale")
 
 
-def _diffuse(bucket: str) -> Column:
-    """Copies of each document of a bucket, in the bucket's order."""
+def _rated(sizes: DataFrame, targets: DataFrame, run_dir: str) -> DataFrame:
+    """``(doc_id, source, size, docs, rate)``: the rates at which each source meets its target."""
+    tilts = _solve_tilts(sizes, targets, run_dir).select(F.col("source").alias("s"), "tilt", "scale")
+    plan = targets.join(tilts, F.col("source").eqNullSafe(F.col("s"))).select(
+        F.col("source").alias("of_source"), "docs", "tilt", "scale"
+    )
+    rate = F.when(F.col("size") == 0, 1.0).otherwise(
+        _rate(F.col("tilt") * (F.col("size") / F.col("scale")) ** LENGTH_TILT)
+    )
+    return sizes.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).select(
+        "doc_id", "source", "size", "docs", rate.alias("rate")
+    )
+
+
+def _round_long(rated: DataFrame) -> DataFrame:
+    """``(doc_id, source, size, copies)``: copies that follow the running sum of the rates."""
+    order = Window.partitionBy("source").orderBy(F.desc("size"), F.xxhash64("doc_id"), "doc_id")
+    before = F.coalesce(F.sum("rate").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    upto = F.sum("rate").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    copies = F.floor(upto + 0.5) - F.floor(before + 0.5)
+    return rated.select("doc_id", "source", "size", copies.cast("int").alias("copies"))
+
+
+def _diffuse(bucket: str, carry: str) -> Column:
+    """Copies of each document of a bucket, in the bucket's order, and the words left over."""
     # A document of size 0 takes no words whatever its copies are; it keeps one.
     return F.expr(f"""
         aggregate(
             {bucket},
-            named_struct('carry', 0D, 'copies', array(cast(null AS int))),
+            named_struct('carry', {carry}, 'copies', array(cast(null AS int))),
             (done, doc) -> named_struct(
                 'carry', done.carry + doc.rate * doc.size
                     - doc.size * least({MAX_COPIES}, greatest(0, round(doc.rate + coalesce(done.carry / nullif(doc.size, 0), 0D)))),
@@ -130,11 +158,32 @@ def _diffuse(bucket: str) -> Column:
                     cast(least({MAX_COPIES}, greatest(0, round(doc.rate + coalesce(done.carry / nullif(doc.size, 0), 0D)))) AS int)
                 )))
             ),
-            done -> slice(done.copies, 2, size(done.copies) - 1)
+            done -> named_struct('carry', done.carry, 'copies', slice(done.copies, 2, size(done.copies) - 1))
         )
     """)
 
 
+def _round_in_buckets(rated: DataFrame, run_dir: str) -> DataFrame:
+    """``(doc_id, source, size, copies)``: copies by error diffusion, the last bucket after all others."""
+    buckets = F.ceil(F.col("docs") / BUCKET_DOCS)
+    grouped = rated.select(
+        "source", F.pmod(F.xxhash64("doc_id"), buckets).alias("bucket"),
+        F.struct((-F.col("size")).alias("order"), F.xxhash64("doc_id").alias("hash"), "doc_id",
+                 "size", "rate").alias("doc"),
+    ).groupBy("source", "bucket").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
+    grouped = write_table(grouped, f"{run_dir}/buckets")
+    first = write_table(
+        grouped.where("bucket > 0").select("source", "docs", _diffuse("docs", "0D").alias("done")), f"{run_dir}/rounded"
+    )
+    left = first.groupBy(F.col("source").alias("s")).agg(F.sum("done.carry").alias("left"))
+    last = grouped.where("bucket = 0").join(left, F.col("source").eqNullSafe(F.col("s")), "left").select(
+        "source", "docs", F.coalesce("left", F.lit(0.0)).alias("left")
+    ).select("source", "docs", _diffuse("docs", "left").alias("done"))
+    return first.unionByName(last).select(
+        "source", F.explode(F.arrays_zip("docs", F.col("done.copies").alias("copies"))).alias("one")
+    ).select("one.docs.doc_id", "source", "one.docs.size", "one.copies")
+
+
 def mix(
     docs: DataFrame, run_dir: str, weights: list[float], share: float = 1.5
 ) -> DataFrame:
@@ -147,30 +196,30 @@ def mix(
         docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), f"{run_dir}/sizes"
     )
     targets = write_table(weighted_targets(sizes, weights, share), f"{run_dir}/targets")
-    tilts = _solve_tilts(sizes, targets, run_dir)
-    plan = targets.join(
-        tilts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))
-    ).drop("s").withColumnRenamed("source", "of_source")
-    rate = F.when(F.col("size") == 0, 1.0).otherwise(
-        _rate(F.col("tilt") * (F.col("size") / F.col("scale")) ** LENGTH_TILT)
-    )
-    buckets = F.ceil(F.col("docs") / BUCKET_DOCS)
-    rated = sizes.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "source", "source_size", "target", F.pmod(F.xxhash64("doc_id"), buckets).alias("bucket"),
-        F.struct((-F.col("size")).alias("order"), F.xxhash64("doc_id").alias("hash"), "doc_id",
-                 "size", rate.alias("rate")).alias("doc"),
+    goals = targets.select(F.col("source").alias("s"), "source_size", "target", (
+        F.col("source_size") / F.ceil(F.col("docs") / BUCKET_DOCS) * LONG_PART
+    ).alias("longest"))
+
+    def with_goals(rows: DataFrame) -> DataFrame:
+        return rows.join(goals, F.col("source").eqNullSafe(F.col("s")))
+
+    rated = with_goals(_rated(sizes, targets, f"{run_dir}/all"))
+    long = write_table(_round_long(rated.where("size > longest")), f"{run_dir}/long")
+    taken = long.groupBy(F.col("source").alias("s")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"), F.sum(F.col("copies") * F.col("size")).alias("taken")
     )
-    grouped = rated.groupBy("source", "source_size", "target", "bucket").agg(
-        F.sort_array(F.collect_list("doc")).alias("docs")
+    still = write_table(
+        targets.join(taken, F.col("source").eqNullSafe(F.col("s")), "left").na.fill(0, ["n", "words", "taken"]).select(
+            "source", (F.col("docs") - F.col("n")).alias("docs"),
+            (F.col("source_size") - F.col("words")).alias("source_size"),
+            (F.col("target") - F.col("taken")).alias("target"),
+        ).where("docs > 0"),
+        f"{run_dir}/still",
     )
-    return (
-        grouped.withColumn("copies", _diffuse("docs"))
-        .select("source_size", "target", F.explode(F.arrays_zip("docs", "copies")).alias("one"))
-        .select(
-            F.col("one.docs.doc_id").alias("doc_id"), F.col("one.docs.size").alias("size"),
-            "source_size", "target", F.col("one.copies").alias("copies"),
-            (F.col("one.copies") * F.col("one.docs.size")).alias("taken"),
-        )
+    others = with_goals(sizes).where("size <= longest").select(*sizes.columns)
+    rounded = _round_in_buckets(_rated(others, still, f"{run_dir}/others"), run_dir)
+    return with_goals(long.unionByName(rounded)).select(
+        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
 
 

@@ -48,6 +48,18 @@ def test_targets_and_taken_words(spark):
     assert sorted(map(tuple, found)) == sorted(map(tuple, again))
 
 
+@pytest.mark.parametrize("share", [0.9, 1.1])
+def test_a_very_long_text_moves_its_whole_source_a_little(spark, share):
+    docs = spark.range(4001).selectExpr(
+        "id AS doc_id", "repeat('word ', if(id = 0, 1000000, 300 + cast(id % 200 AS int))) AS text", "'a' AS source")
+    found = mix(docs, new_run_dir(spark, "t"), [1], share).collect()
+    assert len(found) == 4001
+    assert sum(r.taken for r in found) == pytest.approx(found[0].target, rel=0.001)
+    others = sum(r.size for r in found if r.doc_id)
+    assert {r.copies for r in found if r.doc_id} == ({0, 1} if share < 1 else {1, 2})
+    assert sum(r.taken for r in found if r.doc_id) / others == pytest.approx(share + (share - 1) * 1e6 / others, abs=0.01)
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, None, None), (2, "", "a")], SCHEMA)
     found = mix(docs, new_run_dir(spark, "t"), [5, 2, 1]).collect()
