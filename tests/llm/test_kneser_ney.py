@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,20 +10,48 @@ from haulspec.sources.tables import table_path
 
 
 def test_probabilities_of_every_context_sum_to_one(spark):
-    texts = spark.createDataFrame([("The old sea, the new road.",), (None,), ("",), ("ab " * 5000,)], "text string")
-    counts = kn.count_grams(texts)
-    assert counts.sum() == len("The old sea, the new road.") + 15000
-    logs = kn.train(counts)
-    assert np.exp(logs).reshape(-1, kn.SIGNS).sum(axis=1) == pytest.approx(1.0)
-    number = lambda text: next(kn.grams(text))[-1]
-    assert logs[number(" the")] > logs[number(" thq")] > -50
-    assert logs[number("zzab")] > logs[number("zzaq")]  # unseen contexts fall back to shorter ones
-
-
-def test_long_texts_are_read_whole(monkeypatch):
-    whole = np.concatenate(list(kn.grams("some words, 123! é" * 50)))
-    monkeypatch.setattr(kn, "SIGNS_AT_ONCE", 7)
-    assert (np.concatenate(list(kn.grams("some words, 123! é" * 50))) == whole).all()
+    texts = ["The old sea, the new road.", None, "", "ab " * 5000, "the old road 12 and the new sea"]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    pairs = kn.count_pairs(kn.encode_blocks(docs).localCheckpoint(), docs.select("doc_id")).toPandas()
+    assert pairs["n"].sum() == 8 + 5000 + 8
+    model, unknown = kn.train(spark.createDataFrame(pairs), new_run_dir(spark, "t"))
+    value = {r.key: r.value for r in model.collect()}
+    words = pairs["word"].unique()
+    assert sum(value[w] for w in words) + unknown == pytest.approx(1.0)
+    for before, rows in pairs.groupby("before"):
+        keys = kn._keys(np.array([before, *rows["word"]]), np.zeros(len(rows), int), np.arange(1, len(rows) + 1))
+        assert sum(value[k] for k in keys[-len(rows):]) / value[before ^ kn.COUNT] + value[~before] == pytest.approx(1.0)
+
+
+def test_blocks_do_not_change_results(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(table_path(sf001, "documents")).limit(100).localCheckpoint()
+    whole = kn.judge_documents(docs, docs, new_run_dir(spark, "t")).select("doc_id", "perplexity").collect()
+    monkeypatch.setattr(kn, "BLOCK_CHARS", 9000)
+    parts = kn.judge_documents(docs, docs, new_run_dir(spark, "t")).select("doc_id", "perplexity").collect()
+    assert len(whole) == 100 and dict(parts) == pytest.approx(dict(whole))
+
+
+def test_tells_shuffled_and_invented_words_in_any_script(spark):
+    random.seed(5)
+    # Sentences made up for the test: each word has few that may follow it.
+    letters = {"ru": "абвгдежзиклмнопрст", "el": "αβγδεζηθικλμνξοπ", "en": "abcdefghijklmnop"}
+    rows = []
+    for lang, signs in letters.items():
+        words = ["".join(random.choices(signs, k=random.randint(3, 8))) for _ in range(200)]
+        for i in range(300):
+            at, text = random.randrange(200), []
+            for _ in range(80):
+                text.append(words[at])
+                at = (at * 7 + random.randrange(4)) % 200
+            rows.append(("good", lang, " ".join(text)))
+            if i < 40:
+                rows.append(("shuffled", lang, " ".join(random.sample(text, len(text)))))
+                rows.append(("invented", lang, " ".join("".join(random.choices(signs, k=len(w))) for w in text)))
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, made string, lang string, text string")
+    found = kn.judge_documents(docs, docs.where("made = 'good'"), new_run_dir(spark, "t"))
+    for r in found.join(docs.select("doc_id", "made"), "doc_id").groupBy("made", "lang").agg(
+            F.avg(F.col("kept").cast("int")).alias("share")).collect():
+        assert r.share > 0.95 if r.made == "good" else r.share < 0.05, r
 
 
 def test_tells_junk_from_trusted_text(spark, sf01):
