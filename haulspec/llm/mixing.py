@@ -227,4 +227,4 @@ def expand(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as ``mixed`` (doc_id, copies) takes it."""
     copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
     times = copies.select("doc_id", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("one"))
-    return docs.join(times, "doc_id").select(*[docs[c] for c in docs.columns])
+    return docs.join(times, docs["doc_id"].eqNullSafe(times["doc_id"])).select(*[docs[c] for c in docs.columns])

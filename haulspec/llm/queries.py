@@ -110,7 +110,7 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = write_table(warc.write_archives(_read(spark, data_dir, "pages"), CAPTURED), f"{folder}/archives")
 
     def page(record_id: str) -> Column:
-        return F.regexp_extract(record_id, "[0-9-]+", 0).cast("bigint")
+        return F.regexp_extract(record_id, "[0-9-]+", 0).try_cast("bigint")
 
     records = write_table(
         warc.read_archives(archives).select(

@@ -97,8 +97,10 @@ def write_archives(pages: DataFrame, date: str) -> DataFrame:
         frames, size, first = [head], len(head), None
 
         def archive() -> pa.RecordBatch:
+            content = b"".join(frames)
+            name = sha256(content).hexdigest() if first is None else first  # no page may have an id
             return pa.RecordBatch.from_arrays(
-                [pa.array([f"pages-{first}.warc.zst"]), pa.array([b"".join(frames)], pa.binary())], ["path", "content"]
+                [pa.array([f"pages-{name}.warc.zst"]), pa.array([content], pa.binary())], ["path", "content"]
             )
 
         for batch in batches:
@@ -112,7 +114,7 @@ def write_archives(pages: DataFrame, date: str) -> DataFrame:
                 if size >= ARCHIVE_BYTES:
                     yield archive()
                     frames, size, first = [head], len(head), None
-        if first is not None:
+        if len(frames) > 1:
             yield archive()
 
     body = F.coalesce(F.col("html"), F.lit("")).cast("binary")

@@ -68,8 +68,8 @@ def test_odd_tables(spark):
 
 
 def test_expand_repeats_rows(spark):
-    docs = spark.createDataFrame([(1, "a", "s"), (2, "b", None), (3, None, "s")], SCHEMA)
-    copies = spark.createDataFrame([(1, 2), (2, 0), (3, 1)], "doc_id long, copies int")
+    docs = spark.createDataFrame([(1, "a", "s"), (2, "b", None), (3, None, "s"), (None, "d", "s")], SCHEMA)
+    copies = spark.createDataFrame([(1, 2), (2, 0), (3, 1), (None, 2)], "doc_id long, copies int")
     found = expand(docs, copies)
     assert found.columns == docs.columns
-    assert sorted(r.doc_id for r in found.collect()) == [1, 1, 3]
+    assert sorted(r.doc_id or 0 for r in found.collect()) == [0, 0, 1, 1, 3]

@@ -30,6 +30,13 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
         assert (r.record_type, r.refers_to) == (("response", None) if refers == page_id else ("revisit", refers))
 
 
+def test_pages_without_id_are_archived(spark, tmp_path):
+    pages = spark.createDataFrame([(None, "u", "<p>one</p>"), (None, "u", "<p>two</p>")], "page_id long, url string, html string")
+    pages.write.parquet(table_path(str(tmp_path), "pages"))
+    found = page_archive_records(spark, str(tmp_path)).collect()
+    assert [(r.page_id, r.payload_bytes) for r in found] == [(None, 10)] * 2
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     archives = warc.write_archives(pages, DATE)
