@@ -15,6 +15,7 @@ from haulspec.llm import (
     automaton_lm,
     bpe,
     forest,
+    inner_products,
     kneser_ney,
     language_id,
     mixing,
@@ -141,6 +142,18 @@ def vector_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def vector_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vec_id, over components in steps of 1/256."""
+    numbers = F.col("embedding").cast("array<double>")
+    finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _read(spark, data_dir, "embeddings").select(
+        "vec_id", F.when(finite, F.transform(numbers, lambda x: F.floor(256 * x))).alias("embedding")
+    )
+    return inner_products.largest_products(
+        vectors, vectors.where(F.col("vec_id") % 50 == 0), new_run_dir(spark, "inner_products")
+    )
+
+
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model learnt from those outside fold 1."""
     return automaton_lm.score_documents(
