@@ -28,6 +28,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulspec.sources.sinks import write_table
+
 
 def block_count(n_items: int, block_rows: int, parallelism: int) -> int:
     """Blocks so that a block holds at most ``block_rows`` trucks and all cores get work."""
@@ -120,32 +122,58 @@ def over_block_pairs(points: DataFrame, blocks: int, visit: Callable, schema: st
     return sides[0].cogroup(sides[1]).applyInPandas(filled, schema)
 
 
-def nearest_neighbours(cdf: DataFrame, width: float, blocks: int, k: int) -> DataFrame:
+def nearest_neighbours(cdf: DataFrame, width: float, blocks: int, k: int, path: str) -> DataFrame:
     """For each vin of ``(vin, cdf)`` its ``k`` closest other vins, ties to the smaller neighbour.
 
-    Every pair is compared; each pair of blocks hands on only the ``k``
-    closest of its trucks, so the pair table is never stored or shuffled.
+    The means of two distributions never lie farther apart than their W1
+    distance.  Trucks are therefore dealt into blocks by their mean, stored at
+    ``path``.  The ``k`` closest trucks of its own block tell a truck how far it
+    has to look; it then visits only blocks whose means lie that near.
     """
-
-    def closest(vins: np.ndarray, others: np.ndarray, d: np.ndarray) -> pd.DataFrame:
-        # The neighbours are in order of their vins, which a stable sort keeps for equal distances.
-        order = np.argsort(d, axis=1, kind="stable")[:, :k]
-        found = pd.DataFrame({
-            "vin": np.repeat(vins, order.shape[1]), "neighbour": others[order].ravel(),
-            "w1": np.take_along_axis(d, order, 1).ravel(),
-        })
+    mean = -F.aggregate("cdf", F.lit(0.0), lambda total, c: total + c) * width
+    placed = write_table(
+        cdf.select("vin", "cdf", mean.alias("mean")).repartitionByRange(blocks, "mean", "vin")
+        .withColumn("block", F.spark_partition_id()),
+        path,
+    )
+    # Two numbers for each block, in the order of the means.
+    bounds = placed.groupBy("block").agg(F.min("mean").alias("lo"), F.max("mean").alias("hi")).orderBy("block").toPandas()
+    numbers, lows, highs = (bounds[c].to_numpy() for c in ("block", "lo", "hi"))
+
+    def closest(asking: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        others = others.sort_values("vin")
+        names, rows, found = others["vin"].to_numpy(), np.stack(others["cdf"]), []
+        for start in range(0, len(asking), 1000):
+            part = asking.iloc[start:start + 1000]
+            vins = part["vin"].to_numpy()
+            d = cdf_distances(np.stack(part["cdf"]), rows, width)
+            d[vins[:, None] == names[None, :]] = np.inf
+            # The neighbours are in order of their vins, which a stable sort keeps for equal distances.
+            order = np.argsort(d, axis=1, kind="stable")[:, :k]
+            found.append(pd.DataFrame({
+                "vin": np.repeat(vins, order.shape[1]), "neighbour": names[order].ravel(),
+                "w1": np.take_along_axis(d, order, 1).ravel(),
+            }))
+        found = pd.concat(found)
         return found[np.isfinite(found["w1"])]
 
-    def visit(key: tuple, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        a, b = a.sort_values("vin"), b.sort_values("vin")
-        d = cdf_distances(np.stack(a["cdf"]), np.stack(b["cdf"]), width)
-        left, right = a["vin"].to_numpy(), b["vin"].to_numpy()
-        if key[0] == key[1]:
-            np.fill_diagonal(d, np.inf)
-            return closest(left, right, d)
-        return pd.concat([closest(left, right, d), closest(right, left, d.T)])
+    def look_around(block: pd.DataFrame) -> pd.DataFrame:
+        near = closest(block, block).groupby("vin")["w1"].agg(["size", "max"])
+        radius = near["max"].where(near["size"] == k).reindex(block["vin"]).fillna(np.inf).to_numpy()
+        radius = radius * (1 + 1e-9) + 1e-9 * width  # for rounding
+        first = np.searchsorted(highs, block["mean"] - radius, "left")
+        last = np.searchsorted(lows, block["mean"] + radius, "right") - 1
+        return block[["vin", "cdf"]].assign(first=numbers[first], last=numbers[last])
 
-    found = over_block_pairs(cdf.select("vin", "cdf"), blocks, visit, "vin string, neighbour string, w1 double")
+    asking = placed.groupBy("block").applyInPandas(look_around, "vin string, cdf array<double>, first int, last int")
+    visits = asking.select("vin", "cdf", F.explode(F.sequence("first", "last")).alias("block"))
+
+    def visit(visitors: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame() if visitors.empty or block.empty else closest(visitors, block)
+
+    found = visits.groupBy("block").cogroup(placed.groupBy("block")).applyInPandas(
+        visit, "vin string, neighbour string, w1 double"
+    )
     w = Window.partitionBy("vin").orderBy("w1", "neighbour")
     return (
         found.withColumn("rank", F.row_number().over(w))

@@ -164,7 +164,7 @@ def similar_trucks_topk(spark: SparkSession, data_dir: str, k: int = 5, block_ro
     run = new_run_dir(spark, "similar_trucks")
     cdf = store_cdf(kept_spectrum(spark, data_dir, "weight"), "weight", f"{run}/cdf")
     blocks = dist.block_count(cdf.count(), block_rows, spark.sparkContext.defaultParallelism)
-    return dist.nearest_neighbours(cdf, sp.WEIGHT_GRID.step, blocks, k)
+    return dist.nearest_neighbours(cdf, sp.WEIGHT_GRID.step, blocks, k, f"{run}/by_mean")
 
 
 def spectra_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:

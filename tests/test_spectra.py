@@ -13,6 +13,7 @@ from haulspec.functions.intervals import (
 )
 from haulspec.operators import distance as dist
 from haulspec.operators import spectra as sp
+from haulspec.sources.sinks import new_run_dir
 from haulspec.sources.tables import SchemaMismatch, check_schema
 
 SPEC = "vin string, sales_group int, x1_interval string, count double"
@@ -122,7 +123,7 @@ def test_nearest_neighbours_brute_force(spark, blocks):
     df = spark.createDataFrame([(v, [float(x) for x in c]) for v, c in zip(vins, cdf)],
                                "vin string, cdf array<double>")
     got = {(r["vin"], r["rank"]): (r["neighbour"], r["w1"])
-           for r in dist.nearest_neighbours(df, 1.0, blocks, 5).collect()}
+           for r in dist.nearest_neighbours(df, 1.0, blocks, 5, new_run_dir(spark, "t")).collect()}
     assert len(got) == n * 5
     for i in range(n):
         d = sorted((sum(abs(x - y) for x, y in zip(cdf[i], cdf[j])), vins[j]) for j in range(n) if j != i)
