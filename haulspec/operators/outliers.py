@@ -19,7 +19,7 @@ NEIGHBOURS = 5
 #: Deviations above the median, each scaled to a standard deviation of normal values.
 TOLERANCE = 6.0
 #: Share of the distance in other bins that is never taken for a fault.
-HARMLESS = 0.2
+HARMLESS = 0.25
 #: Share of the distance outside the plausible masses that makes a spectrum faulty.
 MOST_OFF_GRID = 0.5
 
@@ -59,7 +59,7 @@ def judge(trucks: DataFrame, scores: DataFrame, limit: Column) -> DataFrame:
     ``trucks``: ``(vin, probs, total_km, on_grid_km)``; ``scores``: one row
     ``(probs, strangeness, nearest_w1)`` for each distribution.
     """
-    off_grid = 1 - F.col("on_grid_km") / F.col("total_km")
+    off_grid = F.greatest(1 - F.col("on_grid_km") / F.col("total_km"), F.lit(0.0))
     reason = (
         F.when(~(F.col("total_km") > 0), "no distance")
         .when(off_grid > MOST_OFF_GRID, "implausible masses")

@@ -107,17 +107,18 @@ def mds_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
-def cf_from_embeddings(weight: mds.Embedding, gradient: mds.Embedding, info: DataFrame,
-                       run: str) -> DataFrame:
+def cf_from_coordinates(weight: DataFrame, gradient: DataFrame, info: DataFrame, run: str) -> DataFrame:
     """Challenge factor per truck in both embeddings and in the fleet table with fuel use.
 
+    The embeddings have one row ``(vin, mds1..mds3)`` per truck, new or stored.
+
     Stores the scores, the fleet table extended with both embeddings and cf,
     and the cf histogram per sales group; logs the coefficients and R squared.
     """
-    features = weight.coords.select(
+    features = weight.select(
         "vin", *[F.col(c).alias(f"w_{c}") for c in COORDS]
     ).join(
-        gradient.coords.select("vin", *[F.col(c).alias(f"g_{c}") for c in COORDS]), "vin"
+        gradient.select("vin", *[F.col(c).alias(f"g_{c}") for c in COORDS]), "vin"
     )
     rows = features.join(info.where(F.col(FUEL).isNotNull()), "vin")
     z = rg.standardize(rows, rg.MDS_FEATURES)
@@ -144,4 +145,4 @@ def challenge_factor_job(spark: SparkSession, data_dir: str, out_dir: str | None
     info = read_table(spark, data_dir, "vehicle_info")
     w = embedding_job(spark, data_dir, "weight", out_dir=f"{run}/weight")
     g = embedding_job(spark, data_dir, "gradient", out_dir=f"{run}/gradient")
-    return cf_from_embeddings(w.embedding, g.embedding, info, run)
+    return cf_from_coordinates(w.embedding.coords, g.embedding.coords, info, run)

@@ -21,7 +21,7 @@ from haulspec.operators import fuelmap as fm
 from haulspec.operators import lemp as lp
 from haulspec.operators import spectra as sp
 from haulspec.operators import telemetry as tm
-from haulspec.plans.embedding import cf_from_embeddings, embed_spectra
+from haulspec.plans.embedding import cf_from_coordinates, embed_spectra
 from haulspec.plans.metadata import clean_engine_spectra, powertrain_enrichment_job
 from haulspec.plans.telemetry import spectra_from_telemetry_job
 from haulspec.sources.sinks import new_run_dir, write_table
@@ -44,8 +44,8 @@ def fleet_kpi_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
             "vin", "sales_group", "x1_interval", "count"
         )
         kept = sp.exclude_outliers(table, outliers)
-        embeddings[s] = embed_spectra(kept, sp.vin_groups(table), s, f"{run}/{s}").embedding
-    cf = cf_from_embeddings(embeddings["weight"], embeddings["gradient"], info, f"{run}/cf")
+        embeddings[s] = embed_spectra(kept, sp.vin_groups(table), s, f"{run}/{s}").embedding.coords
+    cf = cf_from_coordinates(embeddings["weight"], embeddings["gradient"], info, f"{run}/cf")
 
     engine = clean_engine_spectra(labels["engine_spectra"].join(groups, "vin"), info)
     grid = write_table(fm.gridded_map(read_table(spark, data_dir, "fuel_map_points")),
