@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from haulspec.operators import mds
 from haulspec.operators import regression as rg
 from haulspec.operators import spectra as sp
-from haulspec.plans.cf import FUEL, extend_info, hist_group
+from haulspec.operators.alignment import align
+from haulspec.plans.cf import FUEL, embedding_standin, extend_info, hist_group
 from haulspec.plans.spectra import SPECTRUM_TABLES, store_cdf
 from haulspec.sources.sinks import new_run_dir, write_table
 from haulspec.sources.tables import read_table
@@ -107,6 +108,24 @@ def mds_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
+def alignment_check(coords: DataFrame, standin: DataFrame, spectrum: str) -> DataFrame:
+    """How the axes of one embedding go with the moments of its distributions."""
+    features = [f for f in rg.STANDIN_FEATURES if f.startswith(spectrum[0])]
+    rows = coords.select("vin", *COORDS).join(standin.select("vin", *features), "vin")
+    return align(rows, COORDS, features).select(F.lit(spectrum).alias("spectrum"), "*")
+
+
+def embedding_alignment_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which aspects of duty each axis of both embeddings carries, before and after a Procrustes alignment."""
+    run = out_dir or new_run_dir(spark, "embedding_alignment")
+    standin = write_table(embedding_standin(spark, data_dir), f"{run}/standin")
+    frames = [
+        alignment_check(embedding_job(spark, data_dir, s, out_dir=f"{run}/{s}").embedding.coords, standin, s)
+        for s in SPECTRUM_TABLES
+    ]
+    return frames[0].unionByName(frames[1])
+
+
 def cf_from_coordinates(weight: DataFrame, gradient: DataFrame, info: DataFrame, run: str) -> DataFrame:
     """Challenge factor per truck in both embeddings and in the fleet table with fuel use.
 

@@ -16,6 +16,8 @@ _S = T.StringType()
 _I = T.IntegerType()
 _D = T.DoubleType()
 _TS = T.TimestampType()
+_L = T.LongType()
+_DATE = T.DateType()
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -49,6 +51,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("x2_quantized", _I), ("x1_interval", _S), ("x2_interval", _S),
         ("x1_value_to_text", _S), ("x2_value_to_text", _S), ("count", _D),
     ),
+    "truck_costs": _schema(
+        ("vin", _S), ("customer_id", _L), ("month", _DATE), ("distance_km", _D), ("fuel_eur", _D),
+        ("toll_eur", _D), ("maintenance_eur", _D), ("driver_eur", _D), ("capital_eur", _D),
+    ),
     "fuel_map_points": _schema(
         ("engine_map_name", _S), ("engine_speed", _D), ("torque", _D),
         ("spec_fuel_cons", _D),
