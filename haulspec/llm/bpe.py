@@ -9,7 +9,8 @@ Python workers map the same pages of memory.  Words outside the lexicon are
 merged by the rules, so the ids never depend on what the lexicon holds.
 
 Ids travel as binary, four bytes each, little-endian.  Null texts encode and
-decode like empty ones.  Decoding joins the bytes of the tokens and replaces
+decode like empty ones.  Every row is encoded, repeated ones and those without
+an id too; an empty table gives no rows.  Decoding joins the bytes of the tokens and replaces
 what is not valid UTF-8.
 """
 
@@ -23,6 +24,7 @@ import tempfile
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from struct import pack
 
@@ -54,7 +56,7 @@ FREQUENT = 1 / 200_000
 WORD_CHARS = 32
 #: Encoded pieces that a worker remembers before it starts anew.
 REMEMBERED = 600_000
-#: Bytes from which a piece is merged in passes.
+#: Bytes from which a piece is merged with a heap.
 LONG_PIECE = 256
 NO_MERGE = 1 << 63
 
@@ -168,22 +170,23 @@ class Encoder(dict):
         return ids
 
     def merge_long(self, ids: list[int]) -> list[int]:
-        """The same for long pieces: every pass over the ids joins all pairs of the lowest rank."""
-        find = self.rank.get
-        while len(ids) > 1:
-            best = min(find(a << 32 | b, NO_MERGE) for a, b in pairwise(ids))
-            if best == NO_MERGE:
-                break
-            joined, i = [], 0
-            while i < len(ids):
-                if i + 1 < len(ids) and find(ids[i] << 32 | ids[i + 1]) == best:
-                    joined.append(best & (1 << 32) - 1)
-                    i += 2
-                else:
-                    joined.append(ids[i])
-                    i += 1
-            ids = joined
-        return ids
+        """The same for long pieces, with a heap of pairs over a linked list of ids."""
+        find, end = self.rank.get, len(ids)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        heap = [pair << 32 | i for i, (a, b) in enumerate(pairwise(ids)) if (pair := find(a << 32 | b))]
+        heapify(heap)
+        while heap:
+            pair, i = divmod(heappop(heap), 1 << 32)
+            gone = after[i]
+            if gone == end or ids[i] < 0 or find(ids[i] << 32 | ids[gone]) != pair:
+                continue  # one of the two has been joined with another since
+            ids[i], ids[gone], after[i] = pair & (1 << 32) - 1, -1, after[gone]
+            if after[i] < end:
+                before[after[i]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < end and (new := find(ids[left] << 32 | ids[after[left]])):
+                    heappush(heap, new << 32 | left)
+        return [n for n in ids if n >= 0]
 
     def find(self, word: bytes) -> bytes | None:
         """Ids of a lexicon word, from one walk through the automaton."""

@@ -3,18 +3,19 @@
 A learned rotation turns each vector into a balanced binary code: rotating and
 rounding to signs alternate until the codes fit the data.  Every code is cut
 into short strings, each the key of one table, and vectors that share a key
-are looked at together.  Several rotations make it unlikely that a close pair
-shares none: with the settings here a pair at the threshold of cosine 0.9 is
-found with a probability of about 0.95, closer pairs almost surely.
+are looked at together.  Rotations are added until nearly all pairs that lie
+just at the threshold would meet in one of the tables; this is measured on
+sampled vectors and neighbours made for them.  Closer pairs meet almost surely.
 
-A table's buckets are first thinned to codes that have a near partner; only
-those fetch their original vectors, whose cosines decide.  A pair that meets in
-several tables counts in the first.  Equal vectors are compared once and
-counted as often as they occur; large buckets are cut into slices whose pairs
-go to different tasks.
+Two vectors are compared in a table if they share its key and their codes
+differ in few bits; then their original vectors decide.  A pair counts in the
+first table that compares it.  Buckets are thinned to codes that have a near
+partner, and large ones are cut into slices whose pairs go to different tasks.
+Equal vectors are compared once and counted as often as they occur.
 
 Vectors that are null, zero or hold null or non-finite components link with
-nothing, nor do those whose length is not the most common one.  Rows that repeat a vec_id count as vectors of their own.
+nothing, nor do those whose length is not the most common one.  Rows that
+repeat a vec_id count as vectors of their own.
 """
 
 from __future__ import annotations
@@ -28,17 +29,19 @@ from pyspark.sql import functions as F
 
 from haulspec.llm.components import connected_components
 from haulspec.llm.grouped import map_whole_groups, merge_groups, runs
-from haulspec.llm.vectors import sample_vectors, usable_vectors
+from haulspec.llm.vectors import is_usable, sample_vectors, usable_vectors
 from haulspec.sources.sinks import write_table
 
 BITS, KEY_BITS = 64, 16
 KEYS = BITS // KEY_BITS
-ROTATIONS = 8
-#: Codes of one rotation that differ in more bits are too far apart to be compared.
-NEAR_BITS = 20
+#: Share of the pairs just at the threshold that must meet, and rotations tried for it.
+RECALL, MOST_ROTATIONS = 0.96, 64
+#: Share of those pairs whose codes are near enough to be compared.
+NEAR = 0.99
 SAMPLE_ROWS = 8192
 ROUNDS = 30
 SLICE_ROWS = 2048
+SLICE_BITS = 19
 
 
 @dataclass(frozen=True)
@@ -47,16 +50,23 @@ class Codes:
 
     centre: np.ndarray
     projections: np.ndarray  # rotations x components x bits
+    #: Codes of one rotation that differ in more bits are not compared.
+    near_bits: int
 
     @staticmethod
-    def learn(sample: np.ndarray, rotations: int = ROTATIONS, seed: int = 3) -> Codes:
+    def learn(sample: np.ndarray, threshold: float, seed: int = 3) -> Codes:
         random = np.random.default_rng(seed)
         unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
         centre = unit.mean(axis=0)
         _, _, axes = np.linalg.svd((unit - centre).T @ (unit - centre))
         axes = axes[:BITS].T
-        found = []
-        for _ in range(rotations):
+        # A neighbour of each vector whose cosine is the threshold.
+        aside = random.standard_normal(unit.shape)
+        aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        beside = threshold * unit + np.sqrt(1 - threshold**2) * aside
+        found, met, near_bits = [], np.zeros(len(unit), bool), BITS
+        while len(found) < MOST_ROTATIONS and met.mean() < RECALL:
             spread = axes
             if axes.shape[1] < BITS:  # short vectors get more bits than they have components
                 spread = axes @ random.standard_normal((axes.shape[1], BITS))
@@ -65,8 +75,15 @@ class Codes:
             for _ in range(ROUNDS):
                 left, _, right = np.linalg.svd(values.T @ np.where(values @ rotation > 0, 1.0, -1.0))
                 rotation = left @ right
-            found.append(spread @ rotation)
-        return Codes(centre, np.array(found))
+            one = Codes(centre, np.array([spread @ rotation]), BITS)
+            ours, theirs = one.of(unit), one.of(beside)
+            apart = np.bitwise_count((ours ^ theirs).view(np.uint64)).ravel()
+            if not found:
+                near_bits = int(np.quantile(apart, NEAR))
+            same_key = (ours.view(np.uint16) == theirs.view(np.uint16)).any(axis=1)
+            met |= same_key & (apart <= near_bits)
+            found.append(one.projections[0])
+        return Codes(centre, np.array(found), near_bits)
 
     def of(self, vectors: np.ndarray) -> np.ndarray:
         """Codes of the vectors, one row each and one column for each rotation."""
@@ -82,7 +99,7 @@ def _encode(vectors: DataFrame, codes: Codes) -> DataFrame:
             if len(batch):
                 yield batch.assign(codes=list(codes.of(np.stack(batch["embedding"]))))
 
-    return vectors.mapInPandas(add, "class_id bigint, copies bigint, embedding array<double>, codes array<bigint>")
+    return vectors.mapInPandas(add, "first_id bigint, copies bigint, embedding array<double>, codes array<bigint>")
 
 
 def _key(rotation: Column, code: Column, part: int) -> Column:
@@ -91,42 +108,46 @@ def _key(rotation: Column, code: Column, part: int) -> Column:
     return (rotation * KEYS + part) * (1 << KEY_BITS) + bits
 
 
-def _near_members(coded: DataFrame) -> DataFrame:
+def _near_members(coded: DataFrame, near_bits: int, run_dir: str) -> DataFrame:
     """``(cell, side, class_id)``: which vectors to compare, dealt into pairs of bucket slices."""
     each = coded.select("class_id", F.posexplode("codes").alias("rotation", "code"))
     postings = each.select(
         F.explode(F.array(*[_key(F.col("rotation"), F.col("code"), i) for i in range(KEYS)])).alias("posting"),
         "class_id", "code",
     )
+    sizes = postings.groupBy("posting").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > SLICE_ROWS)
+    sizes = write_table(sizes, f"{run_dir}/large")
 
     def thin(rows: pd.DataFrame) -> pd.DataFrame:
-        postings, codes = rows["posting"].to_numpy(), rows["code"].to_numpy()
-        kept, slices, counts = [], [], []
-        for start, end in zip(*runs(postings)):
-            members = np.arange(start, end)
-            if len(members) <= SLICE_ROWS:  # larger buckets are compared whole
-                part = codes[start:end]
-                near = np.bitwise_count(part[:, None] ^ part[None, :]) <= NEAR_BITS
-                members = members[near.sum(axis=1) > 1]
-            kept.append(members)
-            slices.append(np.arange(len(members)) // SLICE_ROWS)
-            counts.append(np.full(len(members), -(-len(members) // SLICE_ROWS)))
-        chosen = np.concatenate(kept) if kept else np.array([], int)
-        return pd.DataFrame({
-            "posting": postings[chosen], "class_id": rows["class_id"].to_numpy()[chosen],
-            "slice": np.concatenate(slices) if kept else [], "slices": np.concatenate(counts) if kept else [],
-        })
-
-    members = map_whole_groups(postings, "posting", thin, "posting bigint, class_id bigint, slice bigint, slices bigint")
-    with_slice = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    # 21 bits of key and twice 20 bits of slice number make up a cell.
+        codes, kept = rows["code"].to_numpy().view(np.uint64), np.zeros(len(rows), bool)
+        for start, end in zip(*runs(rows["posting"].to_numpy())):
+            part = codes[start:end]
+            kept[start:end] = (np.bitwise_count(part[:, None] ^ part[None, :]) <= near_bits).sum(axis=1) > 1
+        return rows.loc[kept, ["posting", "class_id"]]
+
+    small = map_whole_groups(
+        postings.join(sizes, "posting", "left_anti"), "posting", thin, "posting bigint, class_id bigint"
+    ).select("posting", "class_id", F.lit(0).cast("bigint").alias("slice"), F.lit(1).cast("bigint").alias("slices"))
+    slices = F.ceil(F.col("size") / SLICE_ROWS)
+    large = postings.join(sizes, "posting").select(
+        "posting", "class_id", F.pmod(F.xxhash64("class_id"), slices).alias("slice"), slices.alias("slices")
+    )
+    with_slice = small.unionByName(large).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    # 24 bits of key and twice 19 bits of slice number make up a cell.
     return with_slice.select(
-        (F.col("posting") * (1 << 40) + F.least("slice", "other") * (1 << 20) + F.greatest("slice", "other")).alias("cell"),
+        (F.col("posting") * (1 << 2 * SLICE_BITS) + F.least("slice", "other") * (1 << SLICE_BITS)
+         + F.greatest("slice", "other")).alias("cell"),
         (F.col("slice") > F.col("other")).cast("int").alias("side"), "class_id",
     )
 
 
-def _links(cells: DataFrame, threshold: float) -> DataFrame:
+def _first_table(a: np.ndarray, b: np.ndarray, near_bits: int) -> np.ndarray:
+    """The first table that compares the vectors of each pair, from their codes."""
+    near = np.bitwise_count((a ^ b).view(np.uint64)) <= near_bits
+    return ((a.view(np.uint16) == b.view(np.uint16)) & np.repeat(near, KEYS, axis=1)).argmax(axis=1)
+
+
+def _links(cells: DataFrame, threshold: float, near_bits: int) -> DataFrame:
     """``(a, b, links)``: for row a its linked vectors, counted; b, if any, a partner in the spanning forest."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -136,22 +157,23 @@ def _links(cells: DataFrame, threshold: float) -> DataFrame:
             part = slice(start, end)
             unit = np.stack(rows["embedding"].iloc[part])
             unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
-            keys = np.stack(rows["codes"].iloc[part]).view(np.uint16)  # in the order of the tables
-            table = int(cell[start] >> 40 >> KEY_BITS)
-            first, last = cell[start] >> 20 & (1 << 20) - 1, cell[start] & (1 << 20) - 1
-            side = rows["side"].to_numpy()[part]
-            linked = unit @ unit.T >= threshold
-            np.fill_diagonal(linked, False)
-            if first != last:
-                linked &= side[:, None] != side[None, :]
-            fresh = linked.copy()
-            for earlier in range(table):
-                fresh &= keys[:, None, earlier] != keys[None, :, earlier]
-            links = fresh @ rows["copies"].to_numpy()[part]
-            out += [(a, a, n) for a, n in zip(ids[part], links) if n]
+            codes, copies = np.stack(rows["codes"].iloc[part]), rows["copies"].to_numpy()[part]
+            table = int(cell[start] >> 2 * SLICE_BITS >> KEY_BITS)
+            first, last = cell[start] >> SLICE_BITS & (1 << SLICE_BITS) - 1, cell[start] & (1 << SLICE_BITS) - 1
+            side, code = rows["side"].to_numpy()[part], codes[:, table // KEYS].astype(np.int64).view(np.uint64)
             group = np.arange(end - start)
-            out += [(ids[start + i], ids[start + j], 0)
-                    for i in range(end - start) for j in merge_groups(group, i, linked[i])]
+            for i in range(end - start):
+                linked = (unit @ unit[i] >= threshold) & (np.bitwise_count(code ^ code[i]) <= near_bits)
+                linked[i] = False
+                if first != last:
+                    linked &= side != side[i]
+                partners = np.flatnonzero(linked)
+                if not len(partners):
+                    continue
+                fresh = _first_table(codes[partners], codes[i : i + 1], near_bits) == table
+                if fresh.any():
+                    out.append((ids[start + i], ids[start + i], copies[partners[fresh]].sum()))
+                out += [(ids[start + i], ids[start + j], 0) for j in merge_groups(group, i, linked)]
         return pd.DataFrame(np.array(out, np.int64).reshape(-1, 3), columns=["a", "b", "links"])
 
     return map_whole_groups(cells, "cell", compare, "a bigint, b bigint, links bigint")
@@ -164,26 +186,29 @@ def near_duplicates(vectors: DataFrame, run_dir: str, threshold: float = 0.9) ->
     ``threshold``; ``component_id`` is the smallest vec_id reachable by links.
     """
     usable = usable_vectors(vectors)
-    alone = vectors.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
+
+    def alone(rows: DataFrame) -> DataFrame:
+        return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
+
     sample = sample_vectors(usable, SAMPLE_ROWS)
     if not len(sample):
-        return alone
+        return alone(vectors)
+    comparable = is_usable(F.col("embedding").cast("array<double>")) & (F.size("embedding") == sample.shape[1])
     usable = usable.where(F.size("embedding") == sample.shape[1])
-    classes = usable.groupBy("embedding").agg(F.min("vec_id").alias("class_id"), F.count(F.lit(1)).alias("copies"))
+    classes = usable.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    codes = Codes.learn(sample, threshold)
     coded = write_table(
-        _encode(classes.select("class_id", "copies", "embedding"), Codes.learn(sample)), f"{run_dir}/codes"
+        _encode(classes.select("first_id", "copies", "embedding"), codes).withColumn("class_id", F.monotonically_increasing_id()),
+        f"{run_dir}/codes",
     )
-    cells = _near_members(coded).join(coded, "class_id")
-    links = write_table(_links(cells, threshold), f"{run_dir}/links")
+    cells = _near_members(coded, codes.near_bits, run_dir).join(coded, "class_id")
+    links = write_table(_links(cells, threshold, codes.near_bits), f"{run_dir}/links")
     counts = links.groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "class_id")
     components = connected_components(links.select("a", "b"), f"{run_dir}/components").withColumnRenamed("node", "class_id")
-    found = coded.select("class_id", "copies", F.col("embedding").alias("vector")).join(
-        counts, "class_id", "left"
-    ).join(components, "class_id", "left").select(
-        "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "class_id").alias("component_id"),
+    placed = coded.join(components, "class_id", "left").withColumn("component", F.coalesce("component", "class_id"))
+    smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    found = placed.join(counts, "class_id", "left").join(smallest, "component").select(
+        F.col("embedding").alias("vector"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"
     )
     compared = usable.join(found, F.col("embedding") == F.col("vector")).select("vec_id", "n_links", "component_id")
-    return compared.unionByName(
-        alone.join(usable.select("vec_id").distinct(), "vec_id", "left_anti")
-    )
+    return compared.unionByName(alone(vectors.where(~comparable)))

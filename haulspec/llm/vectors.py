@@ -5,17 +5,20 @@ from __future__ import annotations
 from statistics import mode
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def is_usable(vector: Column) -> Column:
+    """Whether a vector can be compared: not null or zero, and without null or non-finite components."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``(vec_id, embedding)`` with doubles, only rows that can be compared."""
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (
-        vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
-        .where(finite & F.exists("embedding", lambda x: x != 0))
-    )
+    doubles = F.col("embedding").cast("array<double>")
+    return vectors.select("vec_id", doubles.alias("embedding")).where(is_usable(F.col("embedding")))
 
 
 def sample_vectors(vectors: DataFrame, rows: int) -> np.ndarray:

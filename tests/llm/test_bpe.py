@@ -39,6 +39,7 @@ def test_same_ids_and_text_as_the_tokenizers_library(spark, tokenizer_file):
     latin = "".join(c for c in signs if c < "\u0250") + "'lɏªµ½\xa0"
     texts += ["".join(random.choices(latin, k=random.randint(0, 60))) for _ in range(600)]
     texts += ["the cat's hat " * 3000, "x" * 5000, " " * 700, "<|endoftext|>", "a  <|endoftext|>  b", "", "we'll  see\n\n"]
+    texts += ["".join(random.choices("etaoinshr", k=40_000)), "".join(random.choices("漢字仮名", k=5000))]
     docs = spark.createDataFrame(
         [(i, t) for i, t in enumerate([*texts, None])], "doc_id long, text string"
     ).selectExpr("*", "'clash' AS ids", "1 AS decoded")
@@ -53,6 +54,15 @@ def test_same_ids_and_text_as_the_tokenizers_library(spark, tokenizer_file):
     assert bpe.round_trip(docs.limit(0), tokenizer_file, new_run_dir(spark, "t")).count() == 0
 
 
+def test_a_million_letters_without_a_space(tokenizer_file):
+    random.seed(4)
+    letters = "".join(random.choices("etaoinshrdlu", k=1_000_000))
+    rules = bpe.Rules(tokenizer_file)
+    found = bpe.Encoder(rules.merges, rules.tokens, rules.special).encode(letters)
+    library = tokenizers.Tokenizer.from_file(tokenizer_file)
+    assert np.frombuffer(found, "<u4").tolist() == library.encode(letters, add_special_tokens=False).ids
+
+
 def test_stored_ids_decode(spark, tokenizer_file):
     texts = {1: "Some words, é😀", 2: "", 3: None}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from haulspec.llm import quantised
 from haulspec.llm.forest import nearest
 from haulspec.llm.quantised import near_duplicates
 from haulspec.sources.sinks import new_run_dir
@@ -65,3 +66,33 @@ def test_near_duplicates(spark, points):
     for i, j in np.argwhere(linked[:5]):  # a link found in one direction joins the groups
         if linked[i].sum() == found[i].n_links:
             assert found[i].component_id == found[j].component_id <= min(i, j)
+
+
+@pytest.mark.parametrize("common", [0.0, 0.5])
+def test_pairs_just_above_the_threshold(spark, common, monkeypatch):
+    """Isolated pairs at a cosine of 0.905; ``common`` is the share of the squared length that all vectors have in common."""
+    monkeypatch.setattr(quantised, "SLICE_ROWS", 40)  # so that some buckets are cut
+    random = np.random.default_rng(5)
+    own = random.standard_normal((800, 64))
+    own[:, 0] = 0
+    own *= np.sqrt(1 - common) / np.linalg.norm(own, axis=1, keepdims=True)
+    own[:, 0] = np.sqrt(common)
+    aside = random.standard_normal(own.shape)
+    aside -= (aside * own).sum(axis=1, keepdims=True) * own
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate([own, 0.905 * own + np.sqrt(1 - 0.905**2) * aside])
+    linked = vectors @ vectors.T / np.outer(*[np.linalg.norm(vectors, axis=1)] * 2) >= 0.9
+    np.fill_diagonal(linked, False)
+    assert linked.sum() == 1600
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = near_duplicates(table, new_run_dir(spark, "t")).collect()
+    joined = {r.vec_id for r in found if r.vec_id >= 800 and r.component_id == r.vec_id - 800}
+    assert len(joined) >= 0.9 * 800
+    assert {r.vec_id for r in found if r.n_links == 1} == joined | {i - 800 for i in joined}
+    assert all(r.n_links <= 1 for r in found)
+
+
+def test_repeated_ids(spark):
+    rows = [(1, [1.0, 0.0]), (1, None), (1, [0.0, 1.0]), (2, [1.0, 0.01]), (2, [1.0, 0.01])]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), new_run_dir(spark, "t")).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 1), (1, 0, 1), (1, 2, 1), (2, 2, 1), (2, 2, 1)]
