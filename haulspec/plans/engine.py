@@ -19,6 +19,7 @@ from haulspec.plans.cf import FUEL, challenge_factor
 from haulspec.plans.metadata import cleaned_engine_spectra
 from haulspec.sources.sinks import new_run_dir, write_table
 from haulspec.sources.tables import read_table
+from haulspec.sources.wide_maps import read_wide_maps, write_wide_maps
 
 log = logging.getLogger("haulspec")
 
@@ -47,6 +48,14 @@ def fuel_map_gridding_job(spark: SparkSession, data_dir: str,
     )
 
 
+def wide_fuel_map_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every gridded engine map as a wide table and read the long rows back from these."""
+    run = out_dir or new_run_dir(spark, "wide_fuel_maps")
+    grid = write_table(fuel_map_grid(spark, data_dir), f"{run}/grid")
+    write_wide_maps(grid, f"{run}/maps")
+    return read_wide_maps(spark, f"{run}/maps")
+
+
 def fuel_map_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gridded map cells inside the operating window with a fuel value."""
     return fm.trimmed_map(fuel_map_grid(spark, data_dir))

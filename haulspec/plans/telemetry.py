@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulspec.operators import sketches as sk
 from haulspec.operators import telemetry as tm
 from haulspec.sources.sinks import new_run_dir, write_table
 from haulspec.sources.tables import read_table
@@ -103,3 +104,14 @@ def telemetry_active_trucks_approx(spark: SparkSession, data_dir: str,
     return days.join(info, "vin", "left").groupBy("day", "sales_group").agg(
         F.approx_count_distinct("vin", rsd).cast("double").alias("trucks_est")
     )
+
+
+def telemetry_span_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Active trucks and payload levels of the last 7 and 30 days of every day.
+
+    One summary per day and sales group is stored; the report reads nothing else.
+    """
+    run = out_dir or new_run_dir(spark, "telemetry_spans")
+    groups = read_table(spark, data_dir, "vehicle_info").select("vin", "sales_group")
+    daily = write_table(sk.daily_summaries(_telemetry(spark, data_dir).distinct(), groups), f"{run}/daily")
+    return write_table(sk.span_report(daily, [7, 30]), f"{run}/report")
