@@ -5,20 +5,24 @@ distances approximate the W1 distances.  It runs in two steps, the same for
 every fleet size:
 
 1. **Start.**  A bounded sample of landmark trucks (the ``n_landmarks``
-   smallest ``xxhash64(vin)``) is scaled on its own.  Every truck of the
-   fleet is then placed by its distances to the landmarks, task by task and
-   without a shuffle.
-2. **Refinement.**  Guttman transforms over *all* pairs of trucks until the
-   stress stops falling; a transform never raises it.  Distances are computed
-   where they are needed, one pair of blocks at a time, and summed by truck,
-   so the n x n matrix is never stored.  The coordinates stay in a table,
-   written after each transform; only its totals reach the Spark driver.
+   smallest ``xxhash64(vin)``) is scaled on its own, from several starts.
+   Every truck of the fleet is then placed by its distances to the landmarks.
+2. **Refinement.**  Guttman transforms move every truck by its distances to a
+   fresh sample of ``n_partners`` trucks, which move along.  In a fleet no
+   larger than the sample these are the exact transforms over all pairs.
+
+So the work of a step grows with the number of trucks, not of pairs, and
+nothing is shuffled.  The stress over the sampled pairs decides when to stop.
+The exact totals over all pairs, which tell the quality of an embedding, are
+summed up only when they are asked for.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -34,10 +38,27 @@ SUMS = ["pairs", "sum_d", "sum_e", "sum_dd", "sum_ee", "sum_de", "sum_residual"]
 
 @dataclass
 class Embedding:
-    coords: DataFrame  # vin, mds1..mdsk
-    totals: dict[str, float | None]  # SUMS, min_w1 and max_w1 over all pairs
-    iterations: int
+    points: DataFrame  # vin, cdf, mds1..mdsk, stored
+    axes: list[str]
+    width: float
+    block_rows: int
     trucks: int
+    iterations: int
+    stress_estimate: float  # normalised, from the pairs of the last sample
+
+    @property
+    def coords(self) -> DataFrame:
+        """``(vin, mds1..mdsk)``"""
+        return self.points.select("vin", *self.axes)
+
+    @cached_property
+    def totals(self) -> dict[str, float | None]:
+        """SUMS, min_w1 and max_w1 over all pairs, computed block by block when first read."""
+        blocks = dist.block_count(self.trucks, self.block_rows, self.points.sparkSession.sparkContext.defaultParallelism)
+        found = pair_totals(self.points, self.width, blocks, self.axes).agg(
+            *[F.sum(c).alias(c) for c in SUMS], F.min("min_w1").alias("min_w1"), F.max("max_w1").alias("max_w1")
+        ).first().asDict()
+        return found if found["pairs"] else found | {"min_w1": None, "max_w1": None}
 
     @property
     def pairs(self) -> int:
@@ -46,7 +67,11 @@ class Embedding:
     @property
     def stress_norm(self) -> float:
         """Root of the squared residuals as a share of the squared distances; 0 without distances."""
-        return float(np.sqrt(self.totals["sum_residual"] / self.totals["sum_dd"])) if self.totals["sum_dd"] else 0.0
+        return _normalised(self.totals["sum_residual"], self.totals["sum_dd"])
+
+
+def _normalised(residual: float | None, distances: float | None) -> float:
+    return float(np.sqrt(residual / distances)) if distances else 0.0
 
 
 def classical_mds(d: np.ndarray, k: int) -> np.ndarray:
@@ -101,9 +126,14 @@ class Landmarks:
     width: float
 
     @classmethod
-    def fit(cls, cdf: np.ndarray, width: float, k: int) -> Landmarks:
+    def fit(cls, cdf: np.ndarray, width: float, k: int, random_starts: int = 3) -> Landmarks:
+        """Try the classical solution and random starts for some transforms, then finish the best."""
         d = dist.cdf_distances(cdf, cdf, width)
-        return cls(cdf, smacof_dense(d, classical_mds(d, k), 1000, 1e-4), width)
+        random = np.random.default_rng(42)
+        starts = [classical_mds(d, k), *(random.standard_normal((len(d), k)) * d.mean() for _ in range(random_starts))]
+        tried = [smacof_dense(d, x, 60, 1e-3) for x in starts]
+        best = min(tried, key=lambda x: ((euclidean(x, x) - d) ** 2).sum())
+        return cls(cdf, smacof_dense(d, best, 1000, 1e-4), width)
 
     def place(self, cdf: np.ndarray, steps: int = 60) -> np.ndarray:
         """Coordinates of other trucks: a linear guess, then transforms against the fixed landmarks."""
@@ -130,40 +160,53 @@ def place_all(cdf: DataFrame, landmarks: Landmarks, axes: list[str]) -> DataFram
     return cdf.select("vin", "cdf").mapInPandas(place, schema)
 
 
-def guttman_step(points: DataFrame, width: float, blocks: int, trucks: int, axes: list[str]) -> DataFrame:
-    """The points after one transform, with each truck's share of the totals before it."""
+def pair_totals(points: DataFrame, width: float, blocks: int, axes: list[str]) -> DataFrame:
+    """The SUMS and the range of the distances of each pair of blocks of trucks."""
 
-    def side(vins: pd.Series, r: np.ndarray, others: np.ndarray, **totals) -> pd.DataFrame:
-        pull = r @ others
-        return pd.DataFrame({"vin": vins, "weight": r.sum(1)} | {f"pull_{a}": pull[:, c] for c, a in enumerate(axes)}
-                            | dict.fromkeys(SUMS, 0.0) | {"min_w1": np.inf, "max_w1": -np.inf} | totals)
-
-    def update(key: tuple, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        same = key[0] == key[1]
-        if same:
-            b = a
-        xa, xb = a[axes].to_numpy(), b[axes].to_numpy()
+    def add_up(key: tuple, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         d = dist.cdf_distances(np.stack(a["cdf"]), np.stack(b["cdf"]), width)
-        e = euclidean(xa, xb)
-        r = ratios(d, e)
-        share = 0.5 if same else 1.0  # a block against itself holds each pair twice
-        products = {"sum_d": d, "sum_e": e, "sum_dd": d * d, "sum_ee": e * e, "sum_de": d * e,
-                    "sum_residual": (e - d) ** 2}
-        totals = {name: share * values.sum(1) for name, values in products.items()}
-        other = ~np.eye(len(a), dtype=bool) if same else np.ones(d.shape, dtype=bool)
-        rows = side(a["vin"], r, xb, **totals, pairs=share * other.sum(1),
-                    min_w1=d.min(1, where=other, initial=np.inf), max_w1=d.max(1, where=other, initial=-np.inf))
-        return rows if same else pd.concat([rows, side(b["vin"], r.T, xa)])
-
-    sums = ["weight", *[f"pull_{a}" for a in axes], *SUMS]
-    schema = "vin string, " + ", ".join(f"{c} double" for c in [*sums, "min_w1", "max_w1"])
-    moves = dist.over_block_pairs(points.select("vin", "cdf", *axes), blocks, update, schema).groupBy("vin").agg(
-        *[F.sum(c).alias(c) for c in sums], F.min("min_w1").alias("min_w1"), F.max("max_w1").alias("max_w1")
-    )
-    return points.select("vin", "cdf", *axes).join(moves, "vin").select(
-        "vin", "cdf", *[((F.col(a) * F.col("weight") - F.col(f"pull_{a}")) / trucks).alias(a) for a in axes],
-        *SUMS, "min_w1", "max_w1",
-    )
+        e = euclidean(a[axes].to_numpy(), b[axes].to_numpy())
+        once = a["vin"].to_numpy()[:, None] < b["vin"].to_numpy()[None, :] if key[0] == key[1] else np.ones(d.shape, bool)
+        d, e = d[once], e[once]
+        return pd.DataFrame([{
+            "pairs": len(d), "sum_d": d.sum(), "sum_e": e.sum(), "sum_dd": d @ d, "sum_ee": e @ e, "sum_de": d @ e,
+            "sum_residual": ((e - d) ** 2).sum(), "min_w1": d.min(initial=np.inf), "max_w1": d.max(initial=-np.inf),
+        }])
+
+    schema = ", ".join(f"{c} double" for c in [*SUMS, "min_w1", "max_w1"])
+    return dist.over_block_pairs(points.select("vin", "cdf", *axes), blocks, add_up, schema)
+
+
+def transform(points: DataFrame, partners: list, width: float, axes: list[str], times: int) -> DataFrame:
+    """The points after some Guttman transforms against ``partners``, rows of ``points`` that move along.
+
+    ``residual`` and ``squares`` are each truck's sums over its partners before
+    the first transform.
+    """
+    cdf = np.array([p["cdf"] for p in partners])
+    start = np.array([[p[a] for a in axes] for p in partners])
+
+    def moved(x: np.ndarray, d: np.ndarray, others: np.ndarray) -> np.ndarray:
+        r = ratios(d, euclidean(x, others))
+        return (x * r.sum(1)[:, None] - r @ others) / len(others)
+
+    def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        path = None
+        for batch in batches:
+            if path is None:  # where the partners are before each transform
+                among, path = dist.cdf_distances(cdf, cdf, width), [start]
+                for _ in range(times - 1):
+                    path.append(moved(path[-1], among, path[-1]))
+            for at in range(0, len(batch), 1000):
+                part = batch.iloc[at:at + 1000].reset_index(drop=True)
+                x, d = part[axes].to_numpy(), dist.cdf_distances(np.stack(part["cdf"]), cdf, width)
+                residual = ((euclidean(x, start) - d) ** 2).sum(1)
+                for others in path:
+                    x = moved(x, d, others)
+                yield part.assign(**{a: x[:, c] for c, a in enumerate(axes)}, residual=residual, squares=(d * d).sum(1))
+
+    schema = "vin string, cdf array<double>, " + ", ".join(f"{c} double" for c in [*axes, "residual", "squares"])
+    return points.select("vin", "cdf", *axes).mapInPandas(move, schema)
 
 
 def embed(
@@ -172,33 +215,30 @@ def embed(
     run_dir: str,
     n_components: int = 3,
     max_iter: int = 300,
-    eps: float = 1e-2,
-    n_landmarks: int = 400,
+    eps: float = 1e-3,
+    n_landmarks: int = 100,
+    n_partners: int = 500,
     block_rows: int = 2000,
+    times: int = 10,
 ) -> Embedding:
     """Embed the trucks of the stored table ``cdf`` ``(vin, cdf)``, one row each, on a grid of ``width``.
 
-    Stops when a transform lowers the squared stress by less than ``eps``
-    (relative) or after ``max_iter`` transforms.  No trucks give no rows; a
-    single one lies at the origin.
+    Stops when the transforms lower the squared stress by less than ``eps``
+    each (relative) or after ``max_iter`` of them; ``times`` of them share one
+    sample of partners.  No trucks give no rows; a single one lies at the origin.
     """
     axes = [f"mds{c + 1}" for c in range(n_components)]
-    trucks = cdf.count()
     sample = cdf.orderBy(F.xxhash64("vin"), "vin").limit(n_landmarks).select("cdf").collect()
     landmarks = Landmarks.fit(np.atleast_2d([r["cdf"] for r in sample]), width, n_components)
-    blocks = dist.block_count(trucks, block_rows, cdf.sparkSession.sparkContext.defaultParallelism)
     points = write_table(place_all(cdf, landmarks, axes), f"{run_dir}/0")
-    previous = None
-    for iteration in range(max_iter + 1):
-        moved = write_table(guttman_step(points, width, blocks, trucks, axes), f"{run_dir}/{iteration + 1}")
-        totals = moved.agg(
-            *[F.sum(c).alias(c) for c in SUMS], F.min("min_w1").alias("min_w1"), F.max("max_w1").alias("max_w1")
-        ).first().asDict()
-        stress = totals["sum_residual"] or 0.0
-        if stress == 0 or (previous is not None and previous - stress <= eps * previous):
+    previous, done = None, 0
+    for step in count(1):
+        partners = points.orderBy(F.xxhash64("vin", F.lit(step)), "vin").limit(n_partners).collect()
+        now = min(times, max_iter - done)
+        moved = write_table(transform(points, partners, width, axes, max(now, 1)), f"{run_dir}/{step}")
+        sums = moved.agg(F.count(F.lit(1)).alias("trucks"), F.sum("residual").alias("residual"), F.sum("squares").alias("squares")).first()
+        stress = (sums["residual"] or 0.0) / (sums["squares"] or 1.0)
+        if not now or stress == 0 or (previous is not None and previous - stress <= eps * times * previous):
             break
-        if iteration < max_iter:
-            previous, points = stress, moved
-    if not totals["pairs"]:
-        totals |= {"min_w1": None, "max_w1": None}
-    return Embedding(points.select("vin", *axes), totals, iteration, trucks)
+        previous, points, done = stress, moved, done + now
+    return Embedding(points, axes, width, block_rows, sums["trucks"], done, float(np.sqrt(stress)))

@@ -1,8 +1,7 @@
 """Embedding jobs: W1 distances to 3-D coordinates, and the challenge factor on them.
 
 ``embedding_job`` is the batch job behind the weight and gradient embeddings:
-strict reads, outlier exclusion, the embedding over all pairs of trucks, and
-the stored embedding table with its quality.
+strict reads, outlier exclusion, the embedding and its stored table.
 ``challenge_factor_job`` regresses fuel use on both embeddings.
 """
 
@@ -36,15 +35,11 @@ class EmbeddingRun:
 
 def embed_spectra(kept: DataFrame, groups: DataFrame, spectrum: str, run: str,
                   **mds_options) -> EmbeddingRun:
-    """Embed the trucks of kept spectrum rows; ``groups`` gives each vin's sales groups.
-
-    Stores the embedding and, as ``quality``, the pairs, their range and the stress.
-    """
+    """Embed the trucks of kept spectrum rows and store the table; ``groups`` gives each vin's sales groups."""
     cdf = store_cdf(kept, spectrum, f"{run}/cdf")
     emb = mds.embed(cdf, sp.GRIDS[spectrum].step, f"{run}/mds", **mds_options)
-    log.info("%s embedding: normalised stress %.5f after %d iterations",
-             spectrum, emb.stress_norm, emb.iterations)
-    write_table(embedding_quality(kept.sparkSession, spectrum, emb), f"{run}/quality")
+    log.info("%s embedding: normalised stress about %.5f after %d transforms",
+             spectrum, emb.stress_estimate, emb.iterations)
     table = write_table(
         emb.coords.join(groups, "vin").select("vin", "sales_group", *COORDS),
         f"{run}/embedding",

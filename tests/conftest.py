@@ -30,3 +30,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf1() -> str:
+    return os.path.join(data_root(), "sf0.1")

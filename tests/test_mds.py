@@ -63,6 +63,16 @@ def test_smacof_dense_never_raises_stress():
         last = s
 
 
+def test_few_landmarks_and_partners_keep_the_distances(spark, sf1):
+    """The stress over all pairs stays low when a step sees only a quarter of the fleet."""
+    options = {"n_landmarks": 40, "n_partners": 150}
+    for spectrum in ("weight", "gradient"):
+        found = embedding.embedding_job(spark, sf1, spectrum, **options).embedding
+        assert found.trucks > 500
+        assert found.stress_norm <= 0.05
+        assert found.stress_estimate == pytest.approx(found.stress_norm, rel=0.05)
+
+
 @pytest.mark.parametrize("trucks", [0, 1, 2])
 def test_few_trucks(spark, trucks):
     table = _cdf_table(spark, [[0.0, 1.0, 1.0], [0.0, 0.0, 1.0]][:trucks])
