@@ -161,10 +161,15 @@ def _count_pairs(words: pa.Array, tokens: pa.Array, lengths: pa.Array, places: p
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)]).astype(np.int32), pa.concat_arrays(found))
 
 
-def count_pairs(blocks: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(before, word, n)``: how often one word follows another in the documents ``ids``."""
+def count_pairs(blocks: DataFrame, ids: DataFrame, path: str) -> DataFrame:
+    """``(before, word, n)``: how often one word follows another in the documents ``ids``.
+
+    Their places in the blocks are stored at ``path``, so that Spark knows how
+    small they are beside the blocks.
+    """
     places = blocks.select("block", F.posexplode("doc_ids").alias("place", "doc_id")).join(ids, "doc_id").groupBy(
         "block").agg(F.collect_list("place").alias("places"))
+    places = write_table(places, path)
     count = F.arrow_udf(_count_pairs, "array<struct<before:bigint,word:bigint,n:bigint>>")
     found = blocks.join(places, "block").select(F.explode(count("words", "tokens", "lengths", "places")).alias("p"))
     return found.groupBy("p.before", "p.word").agg(F.sum("p.n").alias("n"))
@@ -275,10 +280,10 @@ def judge_documents(docs: DataFrame, trusted_ids: DataFrame, run_dir: str) -> Da
     held_back = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
 
     blocks = write_table(encode_blocks(docs), f"{run_dir}/blocks")
-    pairs = write_table(count_pairs(blocks, trusted_ids.where(~held_back)), f"{run_dir}/pairs")
+    pairs = write_table(count_pairs(blocks, trusted_ids.where(~held_back), f"{run_dir}/places"), f"{run_dir}/pairs")
     if pairs.isEmpty():  # too few trusted texts to hold any back
         held_back = F.lit(True)
-        pairs = write_table(count_pairs(blocks, trusted_ids), f"{run_dir}/all-pairs")
+        pairs = write_table(count_pairs(blocks, trusted_ids, f"{run_dir}/all-places"), f"{run_dir}/all-pairs")
     if pairs.isEmpty():
         return docs.select(
             "doc_id", "lang", *[F.lit(None).cast("double").alias(c) for c in ("perplexity", "lowest", "highest")],
