@@ -12,7 +12,7 @@ from haulspec.plans.sql import oracle_queries
 
 TABLES = ["telemetry", "weight_spectra", "gradient_spectra", "spectra_outliers", "vehicle_info",
           "vehicle_config", "engine_spectra", "fuel_map_points"]
-MODULES = ["spectra", "cf", "embedding", "metadata", "engine", "telemetry", "fleet"]
+MODULES = ["spectra", "cf", "embedding", "metadata", "engine", "telemetry", "fleet", "matching"]
 
 
 def query_function(name):
