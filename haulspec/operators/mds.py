@@ -160,6 +160,33 @@ def place_all(cdf: DataFrame, landmarks: Landmarks, axes: list[str]) -> DataFram
     return cdf.select("vin", "cdf").mapInPandas(place, schema)
 
 
+def place_beside(cdf: DataFrame, points: DataFrame, width: float, axes: list[str], n_partners: int = 500) -> DataFrame:
+    """``(vin, mds1..mdsk, residual, squares)`` of further trucks in a finished embedding, whose ``points`` stay.
+
+    Trucks are placed by a sample of the points.  ``residual`` and ``squares``
+    are each truck's sums over another sample, which tell how well it fits in.
+    """
+    samples = [points.orderBy(F.xxhash64("vin", F.lit(seed)), "vin").limit(n_partners).collect() for seed in (-1, -2)]
+    (cdf_by, x_by), (cdf_of, x_of) = (
+        (np.array([p["cdf"] for p in sample]), np.array([[p[a] for a in axes] for p in sample])) for sample in samples
+    )
+    landmarks = Landmarks(cdf_by, x_by, width)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), 1000):
+                part = batch.iloc[start:start + 1000].reset_index(drop=True)
+                own = np.stack(part["cdf"])
+                x, d = landmarks.place(own), dist.cdf_distances(own, cdf_of, width)
+                yield part[["vin"]].assign(
+                    **{axis: x[:, c] for c, axis in enumerate(axes)},
+                    residual=((euclidean(x, x_of) - d) ** 2).sum(1), squares=(d * d).sum(1),
+                )
+
+    schema = "vin string, " + ", ".join(f"{c} double" for c in [*axes, "residual", "squares"])
+    return cdf.select("vin", "cdf").mapInPandas(place, schema)
+
+
 def pair_totals(points: DataFrame, width: float, blocks: int, axes: list[str]) -> DataFrame:
     """The SUMS and the range of the distances of each pair of blocks of trucks."""
 
