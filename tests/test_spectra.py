@@ -108,6 +108,16 @@ def test_wasserstein_pairs_match_brute_force(spark, blocks):
         assert got[(a, c)] <= got[(a, b)] + got[(b, c)] + 1e-12
 
 
+def test_pairs_of_one_truck_follow_one_another(spark):
+    """Stored names then take hardly any room beside the distances."""
+    _, cdf = _random_cdfs(60, 4, 5)
+    df = spark.createDataFrame([(f"v{i:03d}", [float(x) for x in c]) for i, c in enumerate(cdf)],
+                               "vin string, cdf array<double>")
+    firsts = [r["vin_a"] for r in dist.wasserstein_pairs(df, 4, 1.0, 3).collect()]
+    assert len(firsts) == 60 * 59 // 2
+    assert len(list(itertools.groupby(firsts))) <= 60 * 3
+
+
 def test_pair_plan_has_no_cartesian_product(spark):
     df = spark.createDataFrame([("a", [0.5, 1.0]), ("b", [1.0, 1.0])], "vin string, cdf array<double>")
     plan = dist.wasserstein_pairs(df, 2, 1.0, 3)._jdf.queryExecution().executedPlan().toString()
