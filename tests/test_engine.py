@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from haulspec.operators import fuelmap as fm
 from haulspec.operators import lemp as lp
+from haulspec.plans.engine import mean_shares
 from haulspec.plans.metadata import audit, cardinality, clean_engine_spectra, enrich
 
 POINTS = "engine_map_name string, engine_speed double, torque double, spec_fuel_cons double"
@@ -133,3 +134,15 @@ def test_enrichment_and_cardinality(spark):
     assert card == {"engine_description": (3, True), "tire_size_description": (2, True),
                     "fin": (3, True)}
     assert e.where(F.col("vin") == "b").first()["fin"] is None
+
+
+def test_mean_shares_count_trucks_without_gathering_them(spark):
+    dense = spark.createDataFrame([
+        ("a", 1, 10.0, 900, 250, 10.0), ("a", 1, 10.0, 900, 300, 0.0), ("b", 1, 4.0, 900, 250, 2.0),
+        ("b", 1, 4.0, 950, 250, 2.0), ("b", 2, 5.0, 900, 250, 5.0), ("c", 1, 0.0, 900, 250, 0.0),
+    ], "vin string, sales_group int, total_km double, x1_quantized int, x2_quantized int, count double")
+    shares = mean_shares(dense)
+    assert {tuple(r) for r in shares.collect()} == {
+        (1, 900, 250, 2, 0.75), (1, 900, 300, 1, 0.0), (1, 950, 250, 1, 0.25), (2, 900, 250, 1, 1.0)}
+    # Only the trucks of a group are told apart, not those of each cell.
+    assert shares._jdf.queryExecution().analyzed().toString().count("count(distinct") == 1
