@@ -6,6 +6,7 @@ import pytest
 
 from haulspec.operators import mds
 from haulspec.plans import embedding
+from haulspec.sources.sinks import write_table
 
 
 def _cdf_table(spark, cdf):
@@ -47,6 +48,13 @@ def test_refinement_lowers_the_stress_of_few_landmarks(spark):
     assert refined.stress_norm < 0.9 * start.stress_norm
 
 
+def test_all_cores_share_the_trucks_of_one_file(spark):
+    run = tempfile.mkdtemp(prefix="mds-")
+    table = write_table(_cdf_table(spark, _random_cdfs(60, 8, 5)).coalesce(1), f"{run}/cdf")
+    points = mds.embed(table, 1.0, f"{run}/mds").points
+    assert len(points.inputFiles()) == points.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_smacof_dense_never_raises_stress():
     rng = np.random.RandomState(1)
     d = np.abs(rng.normal(size=(15, 15)))
