@@ -13,6 +13,7 @@ from haulspec.functions.intervals import (
 )
 from haulspec.operators import distance as dist
 from haulspec.operators import spectra as sp
+from haulspec.plans import spectra
 from haulspec.sources.sinks import new_run_dir
 from haulspec.sources.tables import SchemaMismatch, check_schema
 
@@ -118,6 +119,12 @@ def test_pairs_of_one_truck_follow_one_another(spark):
     assert len(list(itertools.groupby(firsts))) <= 60 * 3
 
 
+def test_stored_pairs_are_packed_closely(spark, sf001):
+    """Snappy, the usual codec, finds nothing to save in the distances."""
+    for pairs in (spectra.weight_wasserstein_pairs(spark, sf001), spectra.gradient_wasserstein_pairs(spark, sf001)):
+        assert all(f.endswith(".zstd.parquet") for f in pairs.inputFiles())
+
+
 def test_pair_plan_has_no_cartesian_product(spark):
     df = spark.createDataFrame([("a", [0.5, 1.0]), ("b", [1.0, 1.0])], "vin string, cdf array<double>")
     plan = dist.wasserstein_pairs(df, 2, 1.0, 3)._jdf.queryExecution().executedPlan().toString()
