@@ -119,6 +119,12 @@ def test_pairs_of_one_truck_follow_one_another(spark):
     assert len(list(itertools.groupby(firsts))) <= 60 * 3
 
 
+def test_labels_are_parsed_once(spark, sf001):
+    vectors = spectra.probability_vectors(spark, sf001, "weight")
+    plan = vectors._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") <= 2  # for the lower and the upper bound
+
+
 def test_stored_pairs_are_packed_closely(spark, sf001):
     """Snappy, the usual codec, finds nothing to save in the distances."""
     for pairs in (spectra.weight_wasserstein_pairs(spark, sf001), spectra.gradient_wasserstein_pairs(spark, sf001)):
