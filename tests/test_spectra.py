@@ -1,4 +1,5 @@
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -162,3 +163,14 @@ def test_cdf_long(spark):
     assert [r["cdf"] for r in rows][:3] == [0.25, 1.0, 1.0]
     assert [r["width"] for r in rows][-2:] == [1.0, 1.0]
     assert rows[-1]["cdf"] == 1.0
+
+
+def test_distances_take_little_room_beside_the_result():
+    """Whole matrices in between would not fit a core's cache, which makes them slow."""
+    _, cdf = _random_cdfs(600, 38, 5)
+    tracemalloc.start()
+    found = dist.cdf_distances(cdf, cdf[:500], 2.0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * found.nbytes
+    assert found == pytest.approx(2.0 * np.abs(cdf[:, None] - cdf[None, :500]).sum(2))
